@@ -51,6 +51,17 @@ def hot_keys(
     ).select(*keys, F.lit(True).alias(_HOT))
 
 
+def hot_from_counts(
+    counts: DataFrame, keys: Sequence[str], rows_col: str, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, min_rows: int = 2
+) -> DataFrame:
+    """Hot keys from per-key row counts already computed (one row per key)."""
+    keys = list(keys)
+    total = counts.select(F.sum(rows_col)).scalar()
+    return counts.where(
+        _all_not_null(keys) & (F.col(rows_col) * F.lit(max_hot_keys) > total) & (F.col(rows_col) >= F.lit(min_rows))
+    ).select(*keys, F.lit(True).alias(_HOT))
+
+
 def salted_join(
     large: DataFrame,
     other: DataFrame,
@@ -59,13 +70,17 @@ def salted_join(
     salts: int = DEFAULT_SALTS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     min_rows: int = 2,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """large.join(other, on, how) with the hot keys of `large` spread over
-    `salts` tasks.  `how` is "inner" or "left" (rows of `large` kept)."""
+    `salts` tasks.  `how` is "inner" or "left" (rows of `large` kept).
+
+    `hot` may give the hot keys already found (columns `on` plus a true `_hot`
+    flag, at most max_hot_keys rows); otherwise they are counted here."""
     if how not in ("inner", "left"):
         raise ValueError(f"salted_join supports inner and left joins, not {how!r}")
     on = list(on)
-    hot = F.broadcast(hot_keys(large, on, max_hot_keys, min_rows))
+    hot = F.broadcast(hot if hot is not None else hot_keys(large, on, max_hot_keys, min_rows))
 
     flagged = large.join(hot, on, "left")
     content_hash = F.xxhash64(*[F.col(c) for c in large.columns])
