@@ -14,7 +14,7 @@ def iso_date(text: Column | str) -> Column:
     """Date of text written exactly as yyyy-MM-dd that names a real calendar
     day; NULL for other layouts and impossible dates."""
     text = _col(text)
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def month_offset(later: Column | str, earlier: Column | str) -> Column:

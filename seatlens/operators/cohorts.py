@@ -50,15 +50,11 @@ def cohort_activity(history: DataFrame) -> DataFrame:
     )
 
 
-def cohort_cells(history: DataFrame) -> DataFrame:
-    """Active and total history rows per (cohort_month, tool_name,
-    months_active), offsets 0 to 11, unordered.
-
-    Rows are first combined per (pair, billing month), so the window that
-    finds each pair's cohort sees at most one row per distinct month of the
-    pair, however many rows a pair holds.
-    """
-    per_month = (
+def month_counts(history: DataFrame) -> DataFrame:
+    """Rows with logins and all rows per (emp_id, tool_name, billing_month),
+    for history rows with a non-NULL pair.  Map-side combined, so repeated
+    rows and hot pairs shrink before the shuffle."""
+    return (
         _keyed(history)
         .groupBy(*PAIR, "billing_month")
         .agg(
@@ -66,6 +62,14 @@ def cohort_cells(history: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("rows"),
         )
     )
+
+
+def cells_from_month_counts(per_month: DataFrame) -> DataFrame:
+    """Active and total rows per (cohort_month, tool_name, months_active),
+    offsets 0 to 11, from one row of counts per (pair, billing month).
+
+    The window that finds each pair's cohort sees at most one row per
+    distinct month of the pair, however many history rows the pair holds."""
     with_cohort = per_month.withColumn("cohort_month", F.min("billing_month").over(Window.partitionBy(*PAIR)))
     return (
         with_cohort.withColumn("months_active", month_offset("billing_month", "cohort_month"))
@@ -75,6 +79,12 @@ def cohort_cells(history: DataFrame) -> DataFrame:
     )
 
 
+def cohort_cells(history: DataFrame) -> DataFrame:
+    """Active and total history rows per (cohort_month, tool_name,
+    months_active), offsets 0 to 11, unordered."""
+    return cells_from_month_counts(month_counts(history))
+
+
 def retention_from_cells(cells: DataFrame) -> DataFrame:
     return cells.select(
         "cohort_month",

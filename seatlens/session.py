@@ -27,3 +27,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
             sc.setCheckpointDir(folder)
         return df.checkpoint(eager=True)
     return df.persist()
+
+
+def run_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder name for one run's outputs, under spark.checkpoint.dir.
+
+    Without that setting a local session uses a fresh temporary folder; on a
+    cluster the setting is required, since task outputs must land in storage
+    every executor shares."""
+    import tempfile
+    import uuid
+
+    base = checkpoint_dir(spark)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        base = tempfile.mkdtemp(prefix="seatlens-")
+    return f"{base.rstrip('/')}/seatlens-runs/{purpose}-{uuid.uuid4().hex}"
