@@ -4,14 +4,16 @@ A few join keys can hold a large share of a table: a shared licence pool
 account owns a tenth of all seats, and a key may in principle hold a third of
 all rows.  A plain shuffle join sends every row of such a key to one task.
 
-`salted_join` finds the hot keys of the large side with one aggregate (map-side
-combined, so the hot key itself never travels row by row), keeps at most
-`max_hot_keys` of them by construction (a hot key holds more than
-1/max_hot_keys of the rows, so there cannot be more), and broadcasts only that
-bounded key list.  Rows of hot keys on the large side get a salt derived from
-their content; the matching rows of the other side are replicated once per
-salt.  The join then runs on (keys, salt), spreading each hot key over
-`salts` tasks while normal keys join exactly as before.
+`salted_join` first finds the hot keys of the large side with one aggregate
+(map-side combined, so a hot key never travels row by row).  A key is hot
+when it holds more than 1/max_hot_keys of the rows, so there are at most
+max_hot_keys of them: that bounded list of key hashes is all that reaches the
+driver, and it enters the plan as a literal set.  Rows of hot keys on the
+large side get a salt derived from their content; the matching rows of the
+other side are replicated once per salt.  The join then runs on (keys, salt),
+spreading each hot key over `salts` tasks, while other keys join as before.
+Two different keys with the same 64-bit hash would only salt one more key;
+both sides test the same hash, so the result is unchanged.
 """
 
 from __future__ import annotations
@@ -22,7 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALT = "_salt"
-_HOT = "_hot"
 
 DEFAULT_MAX_HOT_KEYS = 1000
 DEFAULT_SALTS = 32
@@ -35,6 +36,10 @@ def _all_not_null(keys: Sequence[str]) -> Column:
     return cond
 
 
+def key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*[F.col(k) for k in keys])
+
+
 def hot_keys(
     df: DataFrame,
     keys: Sequence[str],
@@ -42,24 +47,27 @@ def hot_keys(
     min_rows: int = 2,
 ) -> DataFrame:
     """Non-NULL keys holding more than 1/max_hot_keys of the rows of df and at
-    least min_rows rows.  Holds at most max_hot_keys rows by construction."""
+    least min_rows rows, with their row counts.  At most max_hot_keys rows by
+    construction."""
     keys = list(keys)
-    total = df.select(F.count(F.lit(1))).scalar()
     counts = df.where(_all_not_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(
-        (F.col("_rows") * F.lit(max_hot_keys) > total) & (F.col("_rows") >= F.lit(min_rows))
-    ).select(*keys, F.lit(True).alias(_HOT))
+    return hot_from_counts(counts, keys, "_rows", max_hot_keys, min_rows)
 
 
 def hot_from_counts(
     counts: DataFrame, keys: Sequence[str], rows_col: str, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, min_rows: int = 2
 ) -> DataFrame:
-    """Hot keys from per-key row counts already computed (one row per key)."""
+    """Hot keys from per-key row counts (one row per key), with their counts."""
     keys = list(keys)
     total = counts.select(F.sum(rows_col)).scalar()
     return counts.where(
         _all_not_null(keys) & (F.col(rows_col) * F.lit(max_hot_keys) > total) & (F.col(rows_col) >= F.lit(min_rows))
-    ).select(*keys, F.lit(True).alias(_HOT))
+    ).select(*keys, F.col(rows_col).alias("_rows"))
+
+
+def hot_key_hashes(hot: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the hot keys; the list is bounded by max_hot_keys."""
+    return [r[0] for r in hot.select(key_hash(keys)).collect()]
 
 
 def salted_join(
@@ -75,29 +83,21 @@ def salted_join(
     """large.join(other, on, how) with the hot keys of `large` spread over
     `salts` tasks.  `how` is "inner" or "left" (rows of `large` kept).
 
-    `hot` may give the hot keys already found (columns `on` plus a true `_hot`
-    flag, at most max_hot_keys rows); otherwise they are counted here."""
+    `hot` may give the hot keys already found (see hot_keys and
+    hot_from_counts); otherwise they are counted here.  Finding them runs one
+    aggregate job when the join is built."""
     if how not in ("inner", "left"):
         raise ValueError(f"salted_join supports inner and left joins, not {how!r}")
     on = list(on)
-    hot = F.broadcast(hot if hot is not None else hot_keys(large, on, max_hot_keys, min_rows))
-
-    flagged = large.join(hot, on, "left")
-    content_hash = F.xxhash64(*[F.col(c) for c in large.columns])
-    large_salted = flagged.withColumn(
-        _SALT, F.when(F.col(_HOT), F.pmod(content_hash, F.lit(salts))).otherwise(F.lit(0).cast("long"))
-    ).drop(_HOT)
-
-    other_salted = (
-        other.join(hot, on, "left")
-        .withColumn(
-            _SALT,
-            F.explode(
-                F.when(F.col(_HOT), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).otherwise(
-                    F.array(F.lit(0).cast("long"))
-                )
-            ),
-        )
-        .drop(_HOT)
+    found = hot if hot is not None else hot_keys(large, on, max_hot_keys, min_rows)
+    hashes = hot_key_hashes(found, on)
+    if not hashes:
+        return large.join(other, on, how)
+    is_hot = key_hash(on).isin(hashes)
+    content = F.xxhash64(*[F.col(c) for c in large.columns])
+    large_salted = large.withColumn(_SALT, F.when(is_hot, F.pmod(content, F.lit(salts))).otherwise(F.lit(0).cast("long")))
+    replicas = F.when(is_hot, F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).otherwise(
+        F.array(F.lit(0).cast("long"))
     )
+    other_salted = other.withColumn(_SALT, F.explode(replicas))
     return large_salted.join(other_salted, on + [_SALT], how).drop(_SALT)
