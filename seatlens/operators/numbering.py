@@ -23,11 +23,19 @@ _POSITION_BITS = 33
 
 def number_rows(df: DataFrame, order_by: Sequence[Column], name: str = "row_number") -> DataFrame:
     """df with `name` = 1..N following order_by (ascending); rows equal on the
-    order keys are numbered in an arbitrary order."""
-    order_by = list(order_by)
+    order keys are numbered in an arbitrary order.
+
+    Tie-breakers (a hash of the row, then its input position) follow the
+    order keys, so the range partitioner can split a large group of rows with
+    equal keys, even a group of identical rows, over several partitions."""
+    columns = df.columns
+    order_by = list(order_by) + [F.col("_content"), F.col("_input_position")]
     ranged = (
-        df.repartitionByRange(*order_by)
+        df.withColumn("_content", F.xxhash64(*[F.col(c) for c in columns]))
+        .withColumn("_input_position", F.monotonically_increasing_id())
+        .repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
+        .drop("_content", "_input_position")
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_position", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
     )

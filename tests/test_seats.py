@@ -119,3 +119,18 @@ def test_spine_and_selection(spark):
     flagged = {r.sub_id for r in members.where("in_cohort").collect()}
     assert len(flagged) == 1 and flagged <= {"S1", "S2"}
     assert members.count() == spine.count()
+
+
+def test_number_rows_splits_a_group_of_identical_rows(spark):
+    df = spark.range(0, 4000).select(F.lit("same").alias("k")).repartition(4)
+    numbered = number_rows(df, [F.col("k")], "n")
+    assert sorted(r.n for r in numbered.collect()) == list(range(1, 4001))
+    per_partition = (
+        df.withColumn("_c", F.xxhash64("k"))
+        .withColumn("_p", F.monotonically_increasing_id())
+        .repartitionByRange(4, "k", "_c", "_p")
+        .groupBy(F.spark_partition_id())
+        .count()
+        .collect()
+    )
+    assert len(per_partition) > 1
