@@ -98,15 +98,96 @@ def waste_report_streaming(
     return _run(writer.start(target), wait)
 
 
+CELL = ["cohort_month", "tool_name", "months_active"]
+PAIR = ["emp_id", "tool_name"]
+
+
 def retention_from_month_counts(counts: DataFrame) -> DataFrame:
     """Retention table from (emp_id, tool_name, billing_month, active, rows)
     counts, which may hold several rows per key (one per batch)."""
-    merged = counts.groupBy("emp_id", "tool_name", "billing_month").agg(
-        F.sum("active").alias("active"), F.sum("rows").alias("rows")
-    )
+    merged = counts.groupBy(*PAIR, "billing_month").agg(F.sum("active").alias("active"), F.sum("rows").alias("rows"))
     return cohorts.retention_from_cells(cohorts.cells_from_month_counts(merged))
 
 
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids of the `batch_id=<n>` partitions under folder."""
+    from seatlens.sources.reports import HadoopFs
+
+    fs = HadoopFs(spark, folder)
+    if not fs.exists(folder):
+        return []
+    names = [p.rsplit("/", 1)[-1] for p in fs.list_dirs(folder)]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+
+
+def _signed(cells: DataFrame, sign: int) -> DataFrame:
+    return cells.select(
+        *CELL,
+        (F.col("active_users") * sign).alias("active_users"),
+        (F.col("total_users") * sign).alias("total_users"),
+    )
+
+
+def merge_retention_batch(batch: DataFrame, batch_id: int, state: str, result: str) -> None:
+    """Fold one micro-batch of history rows into the retention cells.
+
+    The batch is reduced to counts per (pair, month) and stored under its
+    batch id.  Only the pairs in the batch can change cells: their counts
+    from earlier batches give their old cells, old plus new counts their new
+    cells, and the difference is added to the previous version of the cell
+    table, which is small (cohort months x tools x 12).  Reads use only
+    versions before this batch, so a replayed batch writes the same output."""
+    spark = batch.sparkSession
+    delta = cohorts.month_counts(batch).persist()
+    try:
+        earlier_state = [v for v in _versions(spark, state) if v < batch_id]
+        earlier_cells = [v for v in _versions(spark, result) if v < batch_id]
+        if earlier_state:
+            touched = delta.select(*PAIR).distinct()
+            old_counts = (
+                spark.read.parquet(state)
+                .where(F.col("batch_id") < batch_id)
+                .drop("batch_id")
+                .join(touched, PAIR, "left_semi")
+            )
+            old_counts = old_counts.groupBy(*PAIR, "billing_month").agg(
+                F.sum("active").alias("active"), F.sum("rows").alias("rows")
+            )
+            new_counts = old_counts.unionByName(delta).groupBy(*PAIR, "billing_month").agg(
+                F.sum("active").alias("active"), F.sum("rows").alias("rows")
+            )
+            change = _signed(cohorts.cells_from_month_counts(new_counts), 1).unionByName(
+                _signed(cohorts.cells_from_month_counts(old_counts), -1)
+            )
+        else:
+            change = _signed(cohorts.cells_from_month_counts(delta), 1)
+        if earlier_cells:
+            previous = spark.read.parquet(result).where(F.col("batch_id") == earlier_cells[-1]).drop("batch_id")
+            change = previous.unionByName(change)
+        cells = (
+            change.groupBy(*CELL)
+            .agg(F.sum("active_users").alias("active_users"), F.sum("total_users").alias("total_users"))
+            .where(F.col("total_users") != 0)
+        )
+        stamp = F.lit(batch_id).cast("long").alias("batch_id")
+        (
+            delta.select("*", stamp)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(state)
+        )
+        (
+            cells.select("*", stamp)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(result)
+        )
+    finally:
+        delta.unpersist()
+
+
 def cohort_retention_streaming(
     spark: SparkSession,
     history_source: str,
@@ -120,32 +201,24 @@ def cohort_retention_streaming(
     """Keep the cohort-retention table at `result` current while history
     arrives under `history_source`, late rows included.
 
-    Each micro-batch is reduced to login and row counts per (employee, tool,
-    billing month) and written to the `state` table under its batch id,
-    replacing that batch's earlier attempt, so a replayed batch is never
-    counted twice.  The result is then recomputed from the counts: a late row
-    with an earlier month moves its pair's cohort, which moves the pair's
-    other months to other cells."""
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = cohorts.month_counts(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (
-            counts.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(state)
-        )
-        all_counts = batch.sparkSession.read.parquet(state)
-        retention_from_month_counts(all_counts).write.mode("overwrite").parquet(result)
-
+    Each micro-batch updates the cells of the pairs it touches (see
+    merge_retention_batch): a late row with an earlier month moves its
+    pair's cohort, which moves the pair's other months to other cells.  The
+    table is versioned by batch id, so a restart that replays a batch never
+    counts it twice; read it with read_retention."""
     stream = _reader(spark, history_source, "historical_usage_logs", max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(merge_batch).option(
-        "checkpointLocation", checkpoint
-    )
+    writer = stream.writeStream.foreachBatch(
+        lambda batch, batch_id: merge_retention_batch(batch, batch_id, state, result)
+    ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return _run(writer.start(), wait)
 
 
 def read_retention(spark: SparkSession, result: str) -> DataFrame:
-    """The maintained retention table, in cohort, tool and offset order."""
-    return spark.read.parquet(result).orderBy("cohort_month", "tool_name", "months_active")
+    """The latest version of the maintained retention table, in cohort, tool
+    and offset order."""
+    versions = _versions(spark, result)
+    if not versions:
+        raise LookupError(f"no retention table at {result}")
+    cells = spark.read.parquet(result).where(F.col("batch_id") == versions[-1]).drop("batch_id")
+    return cohorts.retention_from_cells(cells)
