@@ -73,7 +73,7 @@ def audit_totals(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.audit_totals(classified_of(spark, folder), DEFAULT_RULES)
 
 
-def _wasted_cte(rules: AuditRules = DEFAULT_RULES) -> str:
+def wasted_cte_sql(rules: AuditRules = DEFAULT_RULES) -> str:
     healthy = rules.label_healthy.replace("'", "''")
     return (
         f"WITH classified AS ({classify.classified_seats_sql(rules)}),\n"
@@ -88,10 +88,10 @@ def reference_sql() -> dict[str, str]:
         "seat_ledger": ledger.SEAT_LEDGER_SQL,
         "classify_seats": classify.classified_seats_sql(DEFAULT_RULES),
         "classify_seats_custom": classify.classified_seats_sql(PLAIN_LANGUAGE_RULES),
-        "waste_report": _wasted_cte() + "SELECT * FROM wasted",
-        "dept_rollup": _wasted_cte() + rollups.DEPT_ROLLUP_SQL,
-        "tool_rollup": _wasted_cte() + rollups.TOOL_ROLLUP_SQL,
-        "top_tools": _wasted_cte() + rollups.TOP_TOOLS_SQL,
-        "category_summary": _wasted_cte() + rollups.CATEGORY_SUMMARY_SQL,
-        "audit_totals": _wasted_cte() + rollups.AUDIT_TOTALS_SQL.format(healthy=healthy),
+        "waste_report": wasted_cte_sql() + "SELECT * FROM wasted",
+        "dept_rollup": wasted_cte_sql() + rollups.DEPT_ROLLUP_SQL,
+        "tool_rollup": wasted_cte_sql() + rollups.TOOL_ROLLUP_SQL,
+        "top_tools": wasted_cte_sql() + rollups.TOP_TOOLS_SQL,
+        "category_summary": wasted_cte_sql() + rollups.CATEGORY_SUMMARY_SQL,
+        "audit_totals": wasted_cte_sql() + rollups.AUDIT_TOTALS_SQL.format(healthy=healthy),
     }

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seatlens.operators.cohorts import COHORT_RETENTION_SQL
+from seatlens.plans import audit
 from seatlens.session import run_folder
 from seatlens.sources.tables import read_tables, table_path
 from seatlens.streaming import jobs
-from seatlens.plans.audit import WASTE_REPORT_COLUMNS
 
 
 def history_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +32,7 @@ def waste_report_streaming(spark: SparkSession, folder: str) -> DataFrame:
     jobs.waste_report_streaming(
         spark, table_path(folder, "usage_logs"), subs, emps, f"{out}/flagged", f"{out}/checkpoint"
     )
-    return spark.read.parquet(f"{out}/flagged").select(*WASTE_REPORT_COLUMNS)
+    return spark.read.parquet(f"{out}/flagged").select(*audit.WASTE_REPORT_COLUMNS)
 
 
 def cohort_retention_streaming(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,9 +49,6 @@ def cohort_retention_streaming(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reference_sql() -> dict[str, str]:
-    from seatlens.operators.cohorts import COHORT_RETENTION_SQL
-    from seatlens.plans import audit
-
     return {
         "history_incremental_load": "SELECT sub_id, emp_id, tool_name, billing_month, login_count, timezone('UTC', loaded_at) AS loaded_at "
         "FROM historical_usage_logs",

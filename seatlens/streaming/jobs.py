@@ -13,6 +13,7 @@ from seatlens.operators.skew import salted_join
 from seatlens.rules import DEFAULT_RULES, AuditRules
 from seatlens.schemas import TABLE_TYPES
 from seatlens.session import cut_lineage
+from seatlens.sources.fs import HadoopFs
 
 
 def table_schema(table: str) -> T.StructType:
@@ -23,8 +24,6 @@ def _reader(spark: SparkSession, source: str, table: str, max_files_per_trigger:
     """A file stream of `table` rows from `source`: a folder whose files
     arrive over time, or a single Parquet file (streamed from its folder,
     restricted to that file name)."""
-    from seatlens.sources.reports import HadoopFs
-
     reader = spark.readStream.schema(table_schema(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -111,8 +110,6 @@ def retention_from_month_counts(counts: DataFrame) -> DataFrame:
 
 def _versions(spark: SparkSession, folder: str) -> list[int]:
     """Batch ids of the `batch_id=<n>` partitions under folder."""
-    from seatlens.sources.reports import HadoopFs
-
     fs = HadoopFs(spark, folder)
     if not fs.exists(folder):
         return []
