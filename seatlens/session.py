@@ -44,3 +44,22 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="seatlens-")
     return f"{base.rstrip('/')}/seatlens-runs/{purpose}-{uuid.uuid4().hex}"
+
+
+def run_concurrently(tasks, max_workers: int = 4) -> list:
+    """Run independent Spark actions (zero-argument callables) as concurrent
+    jobs and return their results in order.  Spark schedules jobs submitted
+    from several threads side by side, so small writes share the cluster
+    instead of queueing.  The first failure is raised after all have ended."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        errors = [f.exception() for f in futures]
+    for e in errors:
+        if e is not None:
+            raise e
+    return [f.result() for f in futures]
