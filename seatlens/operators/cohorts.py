@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatlens.functions import month_offset, month_start, rounded_percentage
-from seatlens.operators.skew import hot_from_counts, salted_join
+from seatlens.operators.lookup import broadcast_or_salted_join
+from seatlens.operators.skew import hot_from_counts
+from seatlens.session import cut_lineage
 
 PAIR = ["emp_id", "tool_name"]
 HORIZON = 12
@@ -38,9 +40,13 @@ def cohort_activity(history: DataFrame) -> DataFrame:
     """Every history row with non-NULL pair, with its cohort month and whole
     month offset; repeated rows stay repeated."""
     rows = _keyed(history).select(*PAIR, "billing_month", "login_count")
-    pairs = rows.groupBy(*PAIR).agg(F.min("billing_month").alias("cohort_month"), F.count(F.lit(1)).alias("_rows"))
+    # One row per pair, materialised once: the size check, the hot-pair
+    # search and the join all read it.
+    pairs = cut_lineage(
+        rows.groupBy(*PAIR).agg(F.min("billing_month").alias("cohort_month"), F.count(F.lit(1)).alias("_rows"))
+    )
     hot = hot_from_counts(pairs, PAIR, "_rows")
-    joined = salted_join(rows, pairs.drop("_rows"), PAIR, hot=hot)
+    joined = broadcast_or_salted_join(rows, pairs.drop("_rows"), PAIR, hot=hot)
     return joined.select(
         *PAIR,
         "cohort_month",

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatlens.operators.ledger import holders
-from seatlens.operators.lookup import lookup_join
+from seatlens.operators.lookup import broadcast_or_salted_join, lookup_join
 from seatlens.operators.seats import DEFAULT_TOOL
-from seatlens.operators.skew import salted_join
 
 TOTAL = "decimal(28,2)"
 
@@ -31,7 +30,9 @@ def entitlement_drift(
 ) -> DataFrame:
     """Active seats outside the policy, per department and tool: seat rows and
     their monthly and annual cost, largest monthly cost first."""
-    seats = salted_join(_active(subscriptions), holders(employees).select("emp_id", "department"), ["emp_id"])
+    seats = broadcast_or_salted_join(
+        _active(subscriptions), holders(employees).select("emp_id", "department"), ["emp_id"]
+    )
     listed = department_tools.select("department").distinct().withColumn("_listed", F.lit(True))
     granted = department_tools.select("department", "tool_name").distinct().withColumn("_granted", F.lit(True))
     flagged = lookup_join(lookup_join(seats, listed, ["department"], "left"), granted, ["department", "tool_name"], "left")

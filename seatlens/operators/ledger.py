@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatlens.operators.skew import salted_join
+from seatlens.operators.lookup import broadcast_or_salted_join
 
 LEDGER_COLUMNS = [
     "sub_id",
@@ -50,12 +50,13 @@ def seat_ledger(subscriptions: DataFrame, employees: DataFrame, usage_logs: Data
     """Active seats with holder and usage, matched on seat, holder and tool.
 
     The status test reaches the Parquet scan as a pushed filter.  The holder
-    join is salted for hot holders (a shared pool account may own a large
-    share of all seats); the usage join is keyed by the near-unique seat id.
+    join broadcasts the staff table when it is small and is otherwise salted
+    for hot holders (a shared pool account may own a large share of all
+    seats); the usage join is keyed by the near-unique seat id.
     """
     seats = subscriptions.select("sub_id", "emp_id", "tool_name", "monthly_cost", "license_status").where(
         F.col("license_status") == "Active"
     )
-    with_holder = salted_join(seats, holders(employees), ["emp_id"])
+    with_holder = broadcast_or_salted_join(seats, holders(employees), ["emp_id"])
     usage = usage_logs.select("sub_id", "emp_id", "tool_name", "last_login_date", "logins_last_30_days")
     return with_holder.join(usage, ["sub_id", "emp_id", "tool_name"]).select(*LEDGER_COLUMNS)

@@ -1,4 +1,5 @@
-"""Joins to lookup tables of bounded size."""
+"""Joins to a side that is often small: broadcast behind a size check,
+otherwise a shuffle join salted for hot keys."""
 
 from __future__ import annotations
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seatlens.operators.skew import salted_join
 
-# Largest lookup table that is broadcast to every executor.
+# Largest side, in rows, that is broadcast to every executor.
 MAX_BROADCAST_ROWS = 100_000
 
 
@@ -18,12 +19,28 @@ def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def broadcast_or_salted_join(
+    large: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    max_rows: int = MAX_BROADCAST_ROWS,
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """large.join(other, on, how), with `other` broadcast when it is checked
+    to hold at most max_rows rows; a broadcast hash join never shuffles
+    `large`, so its hot keys cannot skew a task.  A larger `other` is joined
+    with a shuffle join salted for the hot keys of `large` (see
+    skew.salted_join; `hot` may give them already found)."""
+    if fits_broadcast(other, max_rows):
+        return large.join(F.broadcast(other), list(on), how)
+    return salted_join(large, other, on, how, hot=hot)
+
+
 def lookup_join(
     large: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
-    """Join a lookup table: broadcast when its size is checked to be at most
-    max_rows rows, otherwise a shuffle join salted for hot keys (a lookup key
-    such as a department may be shared by a large share of the rows)."""
-    if fits_broadcast(lookup, max_rows):
-        return large.join(F.broadcast(lookup), list(on), how)
-    return salted_join(large, lookup, on, how)
+    """Join a lookup table such as prices or the entitlement policy (see
+    broadcast_or_salted_join; a lookup key such as a department may be
+    shared by a large share of the rows)."""
+    return broadcast_or_salted_join(large, lookup, on, how, max_rows)

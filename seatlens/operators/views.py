@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seatlens.functions import lenient_int, norm_status
 from seatlens.operators.classify import view_logins, view_tier
-from seatlens.operators.skew import salted_join
+from seatlens.operators.lookup import broadcast_or_salted_join
 
 DETAIL_COLUMNS = [
     "emp_id",
@@ -46,7 +46,7 @@ def view_join(employees: DataFrame, subscriptions: DataFrame, usage_logs: DataFr
         F.col("logins_last_30_days").alias("usage_logins"),
         view_logins(F.col("logins_last_30_days")).alias("logins_last_30_days"),
     )
-    return salted_join(seats, staff, ["emp_id"]).join(usage, "sub_id")
+    return broadcast_or_salted_join(seats, staff, ["emp_id"]).join(usage, "sub_id")
 
 
 def view_ledger(employees: DataFrame, subscriptions: DataFrame, usage_logs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seatlens.operators import classify, cohorts
 from seatlens.operators.ledger import LEDGER_COLUMNS, holders
-from seatlens.operators.skew import salted_join
+from seatlens.operators.lookup import broadcast_or_salted_join
 from seatlens.rules import DEFAULT_RULES, AuditRules
 from seatlens.schemas import TABLE_TYPES
 from seatlens.session import cut_lineage
@@ -78,7 +78,7 @@ def waste_report_streaming(
 ) -> StreamingQuery:
     """Flag wasted seats as usage snapshots arrive under `usage_source`.
 
-    Active seats are joined to their holders once (salted for hot holders)
+    Active seats are joined to their holders once (broadcast or salted)
     and materialised; each micro-batch of usage rows then joins that static
     table on seat, holder and tool, is classified under the report rules, and
     its wasted rows are appended to the Parquet table at `target`.  Taken
@@ -86,7 +86,7 @@ def waste_report_streaming(
     seats = subscriptions.select("sub_id", "emp_id", "tool_name", "monthly_cost", "license_status").where(
         F.col("license_status") == "Active"
     )
-    seat_holders = cut_lineage(salted_join(seats, holders(employees), ["emp_id"]))
+    seat_holders = cut_lineage(broadcast_or_salted_join(seats, holders(employees), ["emp_id"]))
     usage = _reader(spark, usage_source, "usage_logs", max_files_per_trigger).select(
         "sub_id", "emp_id", "tool_name", "last_login_date", "logins_last_30_days"
     )

@@ -34,3 +34,16 @@ def test_hot_key_is_spread_over_salts(spark):
     plan = joined._jdf.queryExecution().optimizedPlan().toString()
     assert "_salt" in plan
     assert joined.count() == 2000
+
+
+def test_broadcast_or_salted_join_picks_by_size(spark):
+    from seatlens.operators.lookup import broadcast_or_salted_join
+
+    big = spark.range(0, 3000).select(F.when(F.col("id") % 2 == 0, "hot").otherwise(F.col("id").cast("string")).alias("k"))
+    small = spark.createDataFrame([("hot", 1), ("1", 2), ("3", 3)], "k string, x int")
+    want = Counter(spark_rows(big.join(small, "k")))
+    broadcast = broadcast_or_salted_join(big, small, ["k"])
+    assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
+    salted = broadcast_or_salted_join(big, small, ["k"], max_rows=2)
+    assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+    assert Counter(spark_rows(broadcast)) == want == Counter(spark_rows(salted))
