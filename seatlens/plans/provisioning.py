@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatlens.operators import seats
 from seatlens.operators.seats import DEFAULT_STUDY, CohortStudy
+from seatlens.session import cut_lineage
 from seatlens.sources.tables import read_tables
 
 
@@ -37,12 +38,15 @@ def cohort_select(spark: SparkSession, folder: str, study: CohortStudy = DEFAULT
 
 def cohort_sample(spark: SparkSession, folder: str, study: CohortStudy = DEFAULT_STUDY) -> DataFrame:
     """Exact-size seeded sample of the selected cohort seats."""
-    return seats.cohort_sample(cohort_select(spark, folder, study), study.fraction, study.seed)
+    # The selection is read several times (size, ranking), so it is
+    # materialised once instead of re-aggregating history each time.
+    selected = cut_lineage(cohort_select(spark, folder, study))
+    return seats.cohort_sample(selected, study.fraction, study.seed)
 
 
 def cohort_membership(spark: SparkSession, folder: str, study: CohortStudy = DEFAULT_STUDY) -> DataFrame:
     """Expected seat-months flagged when their seat is in the cohort sample."""
-    starts = _starts(spark, folder)
+    starts = cut_lineage(_starts(spark, folder))
     spine = seats.billing_month_spine(starts, study.as_of, study.horizon)
     sample = seats.cohort_sample(seats.cohort_select(starts, study), study.fraction, study.seed)
     return seats.cohort_membership(spine, sample)
