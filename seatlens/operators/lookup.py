@@ -7,16 +7,36 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seatlens.operators.skew import salted_join
 
-# Largest side, in rows, that is broadcast to every executor.
+# Largest side that is broadcast to every executor, in rows and in bytes of
+# column values.
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when df has at most max_rows rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def _value_bytes(df: DataFrame) -> F.Column:
+    sizes = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            sizes.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        else:
+            sizes.append(F.lit(16))
+    total = F.lit(0)
+    for s in sizes:
+        total = total + s
+    return total.cast("long")
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when df has at most max_rows rows whose values take at most
+    max_bytes.  One job reads at most max_rows + 1 rows."""
+    sized = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(_value_bytes(df)).alias("bytes"))
+    row = sized.first()
+    return row["rows"] <= max_rows and (row["bytes"] or 0) <= max_bytes
 
 
 def broadcast_or_salted_join(
@@ -28,7 +48,8 @@ def broadcast_or_salted_join(
     hot: DataFrame | None = None,
 ) -> DataFrame:
     """large.join(other, on, how), with `other` broadcast when it is checked
-    to hold at most max_rows rows; a broadcast hash join never shuffles
+    to hold at most max_rows rows and MAX_BROADCAST_BYTES of values; a
+    broadcast hash join never shuffles
     `large`, so its hot keys cannot skew a task.  A larger `other` is joined
     with a shuffle join salted for the hot keys of `large` (see
     skew.salted_join; `hot` may give them already found)."""

@@ -14,6 +14,12 @@ other side are replicated once per salt.  The join then runs on (keys, salt),
 spreading each hot key over `salts` tasks, while other keys join as before.
 Two different keys with the same 64-bit hash would only salt one more key;
 both sides test the same hash, so the result is unchanged.
+
+The salt is a hash of the row, so it is the same on every retry of a task.
+Exact copies of one row therefore share a salt; a large group of copies is
+divided at run time by Spark's adaptive skew-join split
+(spark.sql.adaptive.skewJoin.enabled, on by default), which splits a
+skewed partition by map output.
 """
 
 from __future__ import annotations

@@ -1,7 +1,12 @@
-"""Session helpers: reliable checkpoints in the folder the cluster names."""
+"""Session helpers: reliable checkpoints and run folders in the shared folder
+the cluster names in spark.checkpoint.dir, and concurrent job submission."""
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -35,9 +40,6 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     Without that setting a local session uses a fresh temporary folder; on a
     cluster the setting is required, since task outputs must land in storage
     every executor shares."""
-    import tempfile
-    import uuid
-
     base = checkpoint_dir(spark)
     if not base:
         if not spark.sparkContext.master.startswith("local"):
@@ -51,8 +53,6 @@ def run_concurrently(tasks, max_workers: int = 4) -> list:
     jobs and return their results in order.  Spark schedules jobs submitted
     from several threads side by side, so small writes share the cluster
     instead of queueing.  The first failure is raised after all have ended."""
-    from concurrent.futures import ThreadPoolExecutor
-
     tasks = list(tasks)
     if len(tasks) <= 1:
         return [t() for t in tasks]

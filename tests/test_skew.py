@@ -47,3 +47,12 @@ def test_broadcast_or_salted_join_picks_by_size(spark):
     salted = broadcast_or_salted_join(big, small, ["k"], max_rows=2)
     assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
     assert Counter(spark_rows(broadcast)) == want == Counter(spark_rows(salted))
+
+
+def test_broadcast_needs_bounded_bytes(spark):
+    from seatlens.operators.lookup import fits_broadcast
+
+    wide = spark.range(0, 10).select(F.repeat(F.lit("x"), 1000).alias("name"))
+    assert fits_broadcast(wide, max_rows=100, max_bytes=20_000)
+    assert not fits_broadcast(wide, max_rows=100, max_bytes=5_000)
+    assert not fits_broadcast(wide, max_rows=5)
