@@ -98,6 +98,7 @@ def waste_report_streaming(
 
 
 CELL = ["cohort_month", "tool_name", "months_active"]
+CELL_SCHEMA = "cohort_month date, tool_name string, months_active int, active_users bigint, total_users bigint"
 PAIR = ["emp_id", "tool_name"]
 
 
@@ -216,6 +217,8 @@ def read_retention(spark: SparkSession, result: str) -> DataFrame:
     and offset order."""
     versions = _versions(spark, result)
     if not versions:
-        raise LookupError(f"no retention table at {result}")
-    cells = spark.read.parquet(result).where(F.col("batch_id") == versions[-1]).drop("batch_id")
+        # No history has arrived yet: an empty table.
+        cells = spark.createDataFrame([], CELL_SCHEMA)
+    else:
+        cells = spark.read.parquet(result).where(F.col("batch_id") == versions[-1]).drop("batch_id")
     return cohorts.retention_from_cells(cells)
