@@ -109,13 +109,13 @@ def retention_from_month_counts(counts: DataFrame) -> DataFrame:
     return cohorts.retention_from_cells(cohorts.cells_from_month_counts(merged))
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids of the `batch_id=<n>` partitions under folder."""
+def _versions(spark: SparkSession, folder: str, key: str = "batch_id") -> list[int]:
+    """Ids of the `<key>=<n>` partitions under folder."""
     fs = HadoopFs(spark, folder)
     if not fs.exists(folder):
         return []
     names = [p.rsplit("/", 1)[-1] for p in fs.list_dirs(folder)]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{key}="))
 
 
 def _signed(cells: DataFrame, sign: int) -> DataFrame:
@@ -126,34 +126,57 @@ def _signed(cells: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def merge_retention_batch(batch: DataFrame, batch_id: int, state: str, result: str) -> None:
+def _sum_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*PAIR, "billing_month").agg(F.sum("active").alias("active"), F.sum("rows").alias("rows"))
+
+
+def _counts_before(spark: SparkSession, state: str, batch_id: int) -> DataFrame | None:
+    """All per-(pair, month) counts of batches before batch_id: the latest
+    compacted snapshot before it plus the batch files after that snapshot."""
+    snapshots = f"{state}/_snapshots"
+    covered = [v for v in _versions(spark, snapshots, "upto") if v < batch_id]
+    deltas = [v for v in _versions(spark, state) if v < batch_id and (not covered or v > covered[-1])]
+    parts = []
+    if covered:
+        parts.append(spark.read.parquet(f"{snapshots}/upto={covered[-1]}"))
+    if deltas:
+        low = covered[-1] if covered else -1
+        parts.append(
+            spark.read.parquet(state)
+            .where((F.col("batch_id") > low) & (F.col("batch_id") < batch_id))
+            .drop("batch_id")
+        )
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def merge_retention_batch(
+    batch: DataFrame, batch_id: int, state: str, result: str, compact_every: int = 20
+) -> None:
     """Fold one micro-batch of history rows into the retention cells.
 
     The batch is reduced to counts per (pair, month) and stored under its
     batch id.  Only the pairs in the batch can change cells: their counts
     from earlier batches give their old cells, old plus new counts their new
     cells, and the difference is added to the previous version of the cell
-    table, which is small (cohort months x tools x 12).  Reads use only
-    versions before this batch, so a replayed batch writes the same output."""
+    table, which is small (cohort months x tools x 12).  Every compact_every
+    batches the counts so far are also written as one compacted snapshot, so
+    finding earlier counts reads one row per (pair, month) plus at most
+    compact_every batch files.  Reads use only versions before this batch,
+    so a replayed batch writes the same output."""
     spark = batch.sparkSession
     delta = cohorts.month_counts(batch).persist()
     try:
-        earlier_state = [v for v in _versions(spark, state) if v < batch_id]
+        earlier = _counts_before(spark, state, batch_id)
         earlier_cells = [v for v in _versions(spark, result) if v < batch_id]
-        if earlier_state:
+        if earlier is not None:
             touched = delta.select(*PAIR).distinct()
-            old_counts = (
-                spark.read.parquet(state)
-                .where(F.col("batch_id") < batch_id)
-                .drop("batch_id")
-                .join(touched, PAIR, "left_semi")
-            )
-            old_counts = old_counts.groupBy(*PAIR, "billing_month").agg(
-                F.sum("active").alias("active"), F.sum("rows").alias("rows")
-            )
-            new_counts = old_counts.unionByName(delta).groupBy(*PAIR, "billing_month").agg(
-                F.sum("active").alias("active"), F.sum("rows").alias("rows")
-            )
+            old_counts = _sum_counts(earlier.join(touched, PAIR, "left_semi"))
+            new_counts = _sum_counts(old_counts.unionByName(delta))
             change = _signed(cohorts.cells_from_month_counts(new_counts), 1).unionByName(
                 _signed(cohorts.cells_from_month_counts(old_counts), -1)
             )
@@ -182,6 +205,16 @@ def merge_retention_batch(batch: DataFrame, batch_id: int, state: str, result: s
             .partitionBy("batch_id")
             .parquet(result)
         )
+        if compact_every > 0 and batch_id % compact_every == compact_every - 1:
+            so_far = delta if earlier is None else earlier.unionByName(delta)
+            (
+                _sum_counts(so_far)
+                .withColumn("upto", F.lit(batch_id).cast("long"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("upto")
+                .parquet(f"{state}/_snapshots")
+            )
     finally:
         delta.unpersist()
 
@@ -195,6 +228,7 @@ def cohort_retention_streaming(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     wait: bool = True,
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Keep the cohort-retention table at `result` current while history
     arrives under `history_source`, late rows included.
@@ -206,7 +240,7 @@ def cohort_retention_streaming(
     counts it twice; read it with read_retention."""
     stream = _reader(spark, history_source, "historical_usage_logs", max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda batch, batch_id: merge_retention_batch(batch, batch_id, state, result)
+        lambda batch, batch_id: merge_retention_batch(batch, batch_id, state, result, compact_every)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return _run(writer.start(), wait)
