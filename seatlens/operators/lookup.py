@@ -33,10 +33,14 @@ def _value_bytes(df: DataFrame) -> F.Column:
 
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """True when df has at most max_rows rows whose values take at most
-    max_bytes.  One job reads at most max_rows + 1 rows."""
-    sized = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(_value_bytes(df)).alias("bytes"))
-    row = sized.first()
-    return row["rows"] <= max_rows and (row["bytes"] or 0) <= max_bytes
+    max_bytes.
+
+    The row sizes of at most max_rows + 1 rows are fetched (one long each)
+    with a collected limit, which Spark runs incrementally: one partition
+    first and more only as needed, so checking a very large table touches a
+    few files instead of starting a task per partition."""
+    sizes = df.select(_value_bytes(df).alias("bytes")).limit(max_rows + 1).collect()
+    return len(sizes) <= max_rows and sum(r["bytes"] for r in sizes) <= max_bytes
 
 
 def broadcast_or_salted_join(
