@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -130,7 +131,9 @@ def cohort_sample(selected: DataFrame, fraction: float = 0.40, seed: int = 42) -
     cols = selected.columns
     distinct_rows = selected.distinct()
     n = distinct_rows.select(F.count(F.lit(1))).scalar()
-    k = F.when(n > 0, F.greatest(F.lit(1), F.floor(n * F.lit(fraction)))).otherwise(F.lit(0))
+    # The fraction as an exact decimal, so floor(n * 0.3) of 10 is 3, not 2.
+    exact_fraction = F.lit(Decimal(repr(fraction)))
+    k = F.when(n > 0, F.greatest(F.lit(1), F.floor(n * exact_fraction))).otherwise(F.lit(0))
     ranked = number_rows(
         distinct_rows.withColumn("_key", _seeded_key(seed, cols)),
         [F.col("_key").asc()] + [F.col(c).asc() for c in cols],

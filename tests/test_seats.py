@@ -134,3 +134,8 @@ def test_number_rows_splits_a_group_of_identical_rows(spark):
         .collect()
     )
     assert len(per_partition) > 1
+
+
+@pytest.mark.parametrize("n,fraction,k", [(10, 0.3, 3), (10, 0.7, 7), (100, 0.29, 29), (3, 0.0, 1)])
+def test_sample_size_is_exact_for_any_fraction(spark, n, fraction, k):
+    assert seats.cohort_sample(starts(spark, n), fraction, 1).count() == k
