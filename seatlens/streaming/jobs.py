@@ -4,22 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from seatlens.operators import classify, cohorts
 from seatlens.operators.ledger import LEDGER_COLUMNS, holders
 from seatlens.operators.lookup import broadcast_or_salted_join
 from seatlens.rules import DEFAULT_RULES, AuditRules
-from seatlens.schemas import TABLE_TYPES
+from seatlens.schemas import table_schema
 from seatlens.session import cut_lineage
 from seatlens.sources.fs import HadoopFs
 
 
-def table_schema(table: str) -> T.StructType:
-    return T.StructType([T.StructField(c, t) for c, t in TABLE_TYPES[table].items()])
-
-
 def _reader(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None):
     """A file stream of `table` rows from `source`: a folder whose files
     arrive over time, or a single Parquet file (streamed from its folder,

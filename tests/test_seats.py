@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from seatlens.operators import seats
 from seatlens.operators.numbering import number_rows
-from seatlens.streaming.jobs import table_schema
+from seatlens.schemas import table_schema
 
 D = dt.date
 

@@ -10,7 +10,7 @@ from seatlens.sources import catalog
 from seatlens.sources.csv import column_profile, read_licence_csv, write_csv
 from seatlens.sources.landing import parse_usage_landing
 from seatlens.sources.reports import csv_round_trip, publish_csv
-from seatlens.streaming.jobs import table_schema
+from seatlens.schemas import table_schema
 from tests.conftest import spark_rows
 
 
