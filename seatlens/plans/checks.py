@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatlens.operators import quality
-from seatlens.sources.tables import read_tables
+from seatlens.sources.tables import read_table, read_tables
 
 
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,5 +20,14 @@ def orphan_examples(spark: SparkSession, folder: str) -> DataFrame:
     return quality.orphan_examples(usage, subs)
 
 
+def history_latest_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly usage history with re-sent rows resolved to the latest load."""
+    return quality.history_latest_version(read_table(spark, folder, "historical_usage_logs"))
+
+
 def reference_sql() -> dict[str, str]:
-    return {"orphan_keys": quality.ORPHAN_KEYS_SQL, "orphan_examples": quality.ORPHAN_EXAMPLES_SQL}
+    return {
+        "orphan_keys": quality.ORPHAN_KEYS_SQL,
+        "orphan_examples": quality.ORPHAN_EXAMPLES_SQL,
+        "history_latest_version": quality.HISTORY_LATEST_VERSION_SQL,
+    }

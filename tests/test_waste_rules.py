@@ -135,3 +135,25 @@ def test_repeated_usage_rows_count_twice(spark, tables):
     assert report.where("sub_id = 'S01'").count() == 2
     detail = views.wasted_licenses_detail(emps, subs, doubled)
     assert detail.where("tool_name = 'A' and employee_name = 'Ann One'").count() == 2
+
+
+def test_history_latest_version(spark):
+    import datetime as dt
+
+    from seatlens.schemas import table_schema
+
+    t0 = dt.datetime(2025, 2, 3, 9, 0)
+    rows = [
+        ("S1", "E1", "A", dt.date(2025, 1, 1), 4, t0),
+        ("S1", "E1", "A", dt.date(2025, 1, 1), 7, t0 + dt.timedelta(days=30)),  # re-sent later
+        ("S1", "E1", "A", dt.date(2025, 1, 1), 4, t0),  # exact repeat
+        ("S1", "E1", "A", dt.date(2025, 2, 1), None, t0),
+        ("S2", None, "B", dt.date(2025, 1, 1), 1, t0),
+    ]
+    history = spark.createDataFrame(rows, table_schema("historical_usage_logs"))
+    got = sorted(tuple(r) for r in quality.history_latest_version(history).collect())
+    assert got == [
+        ("S1", "E1", "A", dt.date(2025, 1, 1), 7, t0 + dt.timedelta(days=30), 3),
+        ("S1", "E1", "A", dt.date(2025, 2, 1), None, t0, 1),
+        ("S2", None, "B", dt.date(2025, 1, 1), 1, t0, 1),
+    ]
