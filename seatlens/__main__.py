@@ -2,6 +2,7 @@
 
     python -m seatlens load  --source /landing/licences --database licences
     python -m seatlens audit --database licences --reports /reports [--source /landing/licences]
+                             [--detail-in-parts]
     python -m seatlens views --database licences
 
 Sources are `<source>/<table>.csv` for employees, subscriptions, usage_logs
@@ -32,6 +33,11 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     audit.add_argument("--database", required=True)
     audit.add_argument("--reports", required=True)
     audit.add_argument("--source", help="load these CSV sources first")
+    audit.add_argument(
+        "--detail-in-parts",
+        action="store_true",
+        help="write the waste report in parallel as part files into a new folder",
+    )
     views = sub.add_parser("views", help="publish the BI views over the stored tables")
     views.add_argument("--database", required=True)
     return parser.parse_args(argv)
@@ -46,7 +52,14 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         load_job(spark, args.source, args.database).reconciliation.show(truncate=False)
     elif args.command == "audit":
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{args.database}`")
-        result = audit_job(spark, args.database, args.reports, AuditRules.from_env(), source_folder=args.source)
+        result = audit_job(
+            spark,
+            args.database,
+            args.reports,
+            AuditRules.from_env(),
+            source_folder=args.source,
+            detail_in_parts=args.detail_in_parts,
+        )
         result.summary.show(truncate=False)
         for report in result.reports:
             logging.getLogger("seatlens").info("published %s (%d rows)", report.path, report.rows)

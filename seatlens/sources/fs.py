@@ -34,6 +34,11 @@ class HadoopFs:
     def delete_tree(self, p: str) -> None:
         self._fs.delete(self._path(p), True)
 
+    def rename_dir(self, src: str, dst: str) -> None:
+        """Rename the folder src to the new name dst in one step."""
+        if not self._fs.rename(self._path(src), self._path(dst)):
+            raise OSError(f"could not rename {src} to {dst}")
+
     def rename_over(self, src: str, dst: str) -> None:
         """Rename the file src to dst in one step, replacing a file at dst.
 

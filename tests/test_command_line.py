@@ -25,6 +25,9 @@ def test_audit_from_csv_sources(spark, scratch_dir):
     names = sorted(n for n in os.listdir(reports) if n.endswith(".csv"))
     assert names == ["dept_rollup.csv", "identified_waste_report.csv", "tool_rollup.csv"]
     assert main(["views", "--database", "seatlens_cli_test"], spark) == 0
+    dated = os.path.join(scratch_dir, "reports-2025-12-31")
+    assert main(["audit", "--database", "seatlens_cli_test", "--reports", dated, "--detail-in-parts"], spark) == 0
+    assert os.path.isdir(os.path.join(dated, "identified_waste_report"))
 
 
 def test_missing_source_stops_before_writing(spark, scratch_dir):

@@ -158,3 +158,18 @@ def test_external_tables_are_registered_not_copied(spark, scratch_dir):
     with pytest.raises(ValueError, match="external"):
         catalog.store_table(spark.range(1), "seatlens_ext_test", "t")
     assert spark.read.parquet(path).count() == 2
+
+
+def test_publish_in_parts_into_a_new_folder(spark, scratch_dir):
+    from seatlens.sources.reports import publish_csv_parts
+    from seatlens.sources.csv import read_csv_text
+
+    df = spark.range(0, 1000, numPartitions=4).select(F.col("id").cast("string").alias("k"))
+    published = publish_csv_parts(df, scratch_dir, "detail")
+    assert published.rows == 1000
+    parts = [n for n in os.listdir(published.path) if n.startswith("part-")]
+    assert len(parts) > 1
+    assert read_csv_text(spark, published.path).count() == 1000
+    with pytest.raises(FileExistsError):
+        publish_csv_parts(df, scratch_dir, "detail")
+    assert listing(scratch_dir) == ["detail"]
