@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatlens.operators.cohorts import COHORT_RETENTION_SQL
 from seatlens.plans import audit
+from seatlens.plans.storage import prepare_database
 from seatlens.session import run_folder
 from seatlens.sources.tables import read_tables, table_path
 from seatlens.streaming import jobs
@@ -29,8 +30,15 @@ def waste_report_streaming(spark: SparkSession, folder: str) -> DataFrame:
     """Wasted seats flagged as the usage stream arrives, all batches together."""
     out = run_folder(spark, "waste-stream")
     subs, emps = read_tables(spark, folder, "subscriptions", "employees")
+    database = prepare_database(spark)
     jobs.waste_report_streaming(
-        spark, table_path(folder, "usage_logs"), subs, emps, f"{out}/flagged", f"{out}/checkpoint"
+        spark,
+        table_path(folder, "usage_logs"),
+        subs,
+        emps,
+        f"{out}/flagged",
+        f"{out}/checkpoint",
+        seats_table=f"`{database}`.`stream_seat_holders`",
     )
     return spark.read.parquet(f"{out}/flagged").select(*audit.WASTE_REPORT_COLUMNS)
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seatlens.operators import classify, cohorts
 from seatlens.operators.ledger import LEDGER_COLUMNS, holders
-from seatlens.operators.lookup import broadcast_or_salted_join
+from seatlens.operators.lookup import broadcast_or_salted_join, fits_broadcast
 from seatlens.rules import DEFAULT_RULES, AuditRules
 from seatlens.schemas import table_schema
 from seatlens.session import cut_lineage
@@ -70,6 +70,8 @@ def waste_report_streaming(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     wait: bool = True,
+    seats_table: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Flag wasted seats as usage snapshots arrive under `usage_source`.
 
@@ -77,11 +79,28 @@ def waste_report_streaming(
     and materialised; each micro-batch of usage rows then joins that static
     table on seat, holder and tool, is classified under the report rules, and
     its wasted rows are appended to the Parquet table at `target`.  Taken
-    together the appended rows equal the batch waste report."""
+    together the appended rows equal the batch waste report.
+
+    The static side is materialised once.  When it is checked to be small
+    it is broadcast to every micro-batch.  Otherwise, with seats_table, it
+    is stored as that catalog table, bucketed and sorted on the three join
+    keys (`buckets`, by default the session's shuffle partitions): every
+    micro-batch then shuffles only its own rows into the buckets and reads
+    the seats without a shuffle, instead of re-shuffling the whole seat
+    table per batch."""
     seats = subscriptions.select("sub_id", "emp_id", "tool_name", "monthly_cost", "license_status").where(
         F.col("license_status") == "Active"
     )
     seat_holders = cut_lineage(broadcast_or_salted_join(seats, holders(employees), ["emp_id"]))
+    if fits_broadcast(seat_holders):
+        seat_holders = F.broadcast(seat_holders)
+    elif seats_table:
+        keys = ["sub_id", "emp_id", "tool_name"]
+        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        seat_holders.write.mode("overwrite").format("parquet").bucketBy(n, *keys).sortBy(*keys).saveAsTable(
+            seats_table
+        )
+        seat_holders = spark.table(seats_table)
     usage = _reader(spark, usage_source, "usage_logs", max_files_per_trigger).select(
         "sub_id", "emp_id", "tool_name", "last_login_date", "logins_last_30_days"
     )
