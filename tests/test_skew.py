@@ -56,3 +56,16 @@ def test_broadcast_needs_bounded_bytes(spark):
     assert fits_broadcast(wide, max_rows=100, max_bytes=20_000)
     assert not fits_broadcast(wide, max_rows=100, max_bytes=5_000)
     assert not fits_broadcast(wide, max_rows=5)
+
+
+def test_salts_grow_with_a_key_share(spark):
+    from seatlens.operators.skew import hot_key_salts
+
+    # One key with a third of the rows, one with a tenth, the rest spread thin.
+    rows = ["third"] * 3000 + ["tenth"] * 900 + [f"k{i}" for i in range(5100)]
+    df = spark.createDataFrame([(k,) for k in rows], "k string")
+    salts = hot_key_salts(hot_keys(df, ["k"], max_hot_keys=100), ["k"], partitions=1000)
+    assert sorted(salts.values()) == [100, 334]
+    assert sorted(hot_key_salts(hot_keys(df, ["k"], max_hot_keys=100), ["k"], partitions=4).values()) == [2, 2]
+    spread = salted_join(df, spark.createDataFrame([("third", 1)], "k string, x int"), ["k"])
+    assert spread.count() == 3000
