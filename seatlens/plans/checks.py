@@ -25,9 +25,15 @@ def history_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     return quality.history_latest_version(read_table(spark, folder, "historical_usage_logs"))
 
 
+def late_history_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """History rows arriving after the month following their billing month."""
+    return quality.late_history_arrivals(read_table(spark, folder, "historical_usage_logs"))
+
+
 def reference_sql() -> dict[str, str]:
     return {
         "orphan_keys": quality.ORPHAN_KEYS_SQL,
         "orphan_examples": quality.ORPHAN_EXAMPLES_SQL,
         "history_latest_version": quality.HISTORY_LATEST_VERSION_SQL,
+        "late_history_arrivals": quality.LATE_HISTORY_ARRIVALS_SQL,
     }

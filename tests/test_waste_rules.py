@@ -157,3 +157,21 @@ def test_history_latest_version(spark):
         ("S1", "E1", "A", dt.date(2025, 2, 1), None, t0, 1),
         ("S2", None, "B", dt.date(2025, 1, 1), 1, t0, 1),
     ]
+
+
+def test_late_history_arrivals(spark):
+    import datetime as dt
+
+    from seatlens.schemas import table_schema
+
+    jan = dt.date(2025, 1, 1)
+    rows = [
+        ("S1", "E1", "A", jan, 1, dt.datetime(2025, 1, 31, 23, 0)),  # same month: on time
+        ("S2", "E1", "A", jan, 1, dt.datetime(2025, 2, 3, 8, 0)),  # next month: on time
+        ("S3", "E1", "A", dt.date(2025, 1, 15), 1, dt.datetime(2025, 3, 2, 8, 0)),  # one month late
+        ("S4", "E1", "A", jan, 1, dt.datetime(2025, 6, 2, 8, 0)),  # four months late
+        ("S5", "E1", None, jan, 1, dt.datetime(2025, 1, 2, 8, 0)),
+    ]
+    history = spark.createDataFrame(rows, table_schema("historical_usage_logs"))
+    got = [tuple(r) for r in quality.late_history_arrivals(history).collect()]
+    assert got == [(None, jan, 1, 0, 0, 0.0), ("A", jan, 4, 2, 4, 0.5)]
