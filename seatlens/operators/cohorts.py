@@ -149,3 +149,37 @@ FROM activity WHERE months_active BETWEEN 0 AND 11
 GROUP BY cohort_month, tool_name, months_active
 ORDER BY cohort_month, tool_name, months_active
 """
+
+
+def seat_utilisation_trend(history: DataFrame) -> DataFrame:
+    """Per tool and calendar month: distinct seats with history, distinct
+    seats with any logins, and the rounded percentage, month by month.
+
+    A companion to retention that follows seats rather than cohorts.  Rows
+    are first combined per (tool, month, seat), then per (tool, month); both
+    aggregates combine on the map side, so a seat or tool with most of the
+    rows never gathers in one task."""
+    per_seat = (
+        history.where(F.col("tool_name").isNotNull())
+        .groupBy("tool_name", month_start("billing_month").alias("month"), "sub_id")
+        .agg(F.max(F.coalesce(F.col("login_count") > 0, F.lit(False))).alias("_active"))
+    )
+    return (
+        per_seat.groupBy("tool_name", "month")
+        .agg(F.count(F.lit(1)).alias("seats"), F.count_if("_active").alias("active_seats"))
+        .withColumn("utilisation_percentage", rounded_percentage("active_seats", "seats"))
+        .orderBy("tool_name", "month")
+    )
+
+
+SEAT_UTILISATION_TREND_SQL = """
+WITH per_seat AS (
+  SELECT tool_name, CAST(date_trunc('month', billing_month) AS DATE) AS month, sub_id,
+         bool_or(coalesce(login_count > 0, false)) AS active
+  FROM historical_usage_logs WHERE tool_name IS NOT NULL
+  GROUP BY tool_name, month, sub_id
+)
+SELECT tool_name, month, count(*) AS seats, count(*) FILTER (WHERE active) AS active_seats,
+       round(CAST(count(*) FILTER (WHERE active) AS DOUBLE) / count(*) * 100, 2) AS utilisation_percentage
+FROM per_seat GROUP BY tool_name, month ORDER BY tool_name, month
+"""

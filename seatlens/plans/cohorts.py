@@ -32,8 +32,14 @@ def approx_active_people(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.approx_active_people(_history(spark, folder))
 
 
+def seat_utilisation_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of seats with logins per tool and month."""
+    return cohorts.seat_utilisation_trend(_history(spark, folder))
+
+
 def reference_sql() -> dict[str, str]:
     return {
+        "seat_utilisation_trend": cohorts.SEAT_UTILISATION_TREND_SQL,
         "cohort_assignment": cohorts.COHORT_ASSIGNMENT_SQL,
         "cohort_activity": cohorts.COHORT_ACTIVITY_SQL,
         "cohort_retention": cohorts.COHORT_RETENTION_SQL,

@@ -51,3 +51,16 @@ def test_approx_active_people_within_five_percent(spark, tmp_path):
     assert set(got) == set(exact)
     for month, people in exact.items():
         assert abs(got[month] - len(people)) <= 0.05 * len(people)
+
+
+def test_seat_utilisation_trend(spark):
+    rows = [
+        ("S1", "E1", "A", D(2024, 1, 1), 0),
+        ("S1", "E1", "A", D(2024, 1, 1), 3),  # a re-sent row with logins makes the seat active
+        ("S2", "E2", "A", D(2024, 1, 15), None),
+        ("S3", "E3", "A", D(2024, 2, 1), 0),
+        ("S4", "E4", None, D(2024, 1, 1), 5),
+    ]
+    df = spark.createDataFrame(rows, "sub_id string, emp_id string, tool_name string, billing_month date, login_count bigint")
+    got = [tuple(r) for r in cohorts.seat_utilisation_trend(df).collect()]
+    assert got == [("A", D(2024, 1, 1), 2, 1, 50.0), ("A", D(2024, 2, 1), 1, 0, 0.0)]
