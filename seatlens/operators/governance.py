@@ -117,3 +117,47 @@ SELECT emp_id, tool_name, count(*) AS seats,
 FROM seats GROUP BY emp_id, tool_name HAVING count(*) > 1
 ORDER BY redundant_monthly_cost DESC, emp_id, tool_name
 """
+
+
+def category_overlap(subscriptions: DataFrame, tool_prices: DataFrame) -> DataFrame:
+    """Holders with active seats of two or more different tools of one
+    product category (two project trackers, two CRMs): the tools, the
+    distinct seats and their monthly cost, largest cost first.
+
+    Seats are de-duplicated per seat id, then grouped per holder and
+    category; both steps combine on the map side, and no pairs of tools are
+    formed, so a holder with thousands of seats costs no more than its rows."""
+    categories = tool_prices.select("tool_name", "category")
+    seats = (
+        _active(subscriptions)
+        .where(F.col("emp_id").isNotNull())
+        .groupBy("emp_id", "tool_name", "sub_id")
+        .agg(F.max("monthly_cost").alias("monthly_cost"))
+    )
+    with_category = lookup_join(seats, categories, ["tool_name"])
+    return (
+        with_category.groupBy("emp_id", "category")
+        .agg(
+            F.array_sort(F.collect_set("tool_name")).alias("tools"),
+            F.count(F.lit(1)).alias("seats"),
+            F.coalesce(F.sum("monthly_cost"), F.lit(0)).cast(TOTAL).alias("monthly_cost"),
+        )
+        .where(F.size("tools") > 1)
+        .orderBy(F.col("monthly_cost").desc(), "emp_id", "category")
+    )
+
+
+CATEGORY_OVERLAP_SQL = """
+WITH seats AS (
+  SELECT emp_id, tool_name, sub_id, max(monthly_cost) AS monthly_cost
+  FROM subscriptions
+  WHERE license_status = 'Active' AND emp_id IS NOT NULL
+  GROUP BY emp_id, tool_name, sub_id
+)
+SELECT s.emp_id, p.category, list_sort(list(DISTINCT s.tool_name)) AS tools, count(*) AS seats,
+       CAST(coalesce(sum(s.monthly_cost), 0) AS DECIMAL(28,2)) AS monthly_cost
+FROM seats s JOIN tool_prices p ON p.tool_name = s.tool_name
+GROUP BY s.emp_id, p.category
+HAVING count(DISTINCT s.tool_name) > 1
+ORDER BY monthly_cost DESC, s.emp_id, p.category
+"""

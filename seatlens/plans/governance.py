@@ -19,8 +19,15 @@ def duplicate_seats(spark: SparkSession, folder: str) -> DataFrame:
     return governance.duplicate_seats(read_table(spark, folder, "subscriptions"))
 
 
+def category_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Holders paying for several tools of one product category."""
+    subs, prices = read_tables(spark, folder, "subscriptions", "tool_prices")
+    return governance.category_overlap(subs, prices)
+
+
 def reference_sql() -> dict[str, str]:
     return {
+        "category_overlap": governance.CATEGORY_OVERLAP_SQL,
         "entitlement_drift": governance.ENTITLEMENT_DRIFT_SQL,
         "duplicate_seats": governance.DUPLICATE_SEATS_SQL,
     }
