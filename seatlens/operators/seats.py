@@ -90,11 +90,20 @@ def seat_numbering(provisioned: DataFrame, width: int = 4) -> DataFrame:
 
 
 def seat_starts(subscriptions: DataFrame, history: DataFrame) -> DataFrame:
-    """Distinct seats with the first day of the month of their earliest
-    billing month; seats without history are left out."""
+    """Distinct seats (sub_id, emp_id, tool_name) with the first day of the
+    month of their earliest billing month; seats without history are left
+    out.
+
+    Both sides are reduced per seat id with map-side combining (the distinct
+    holder and tool variants of a seat, and its earliest month), so both
+    arrive hash-partitioned by sub_id and the join adds no further shuffle."""
     starts = history.groupBy("sub_id").agg(month_start(F.min("billing_month")).alias("start_month"))
-    seats = subscriptions.select(*SEAT).distinct()
-    return seats.join(starts, "sub_id").select(*SEAT, "start_month")
+    variants = subscriptions.groupBy("sub_id").agg(F.collect_set(F.struct("emp_id", "tool_name")).alias("_variants"))
+    return (
+        variants.join(starts, "sub_id")
+        .select("sub_id", F.explode("_variants").alias("_seat"), "start_month")
+        .select("sub_id", "_seat.emp_id", "_seat.tool_name", "start_month")
+    )
 
 
 def billing_month_spine(starts: DataFrame, as_of: dt.date, horizon: int = 12) -> DataFrame:
