@@ -17,7 +17,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatlens.functions import month_start, padded_id
+from seatlens.functions import month_start, padded_id, shift_months
 from seatlens.operators.lookup import lookup_join
 from seatlens.operators.numbering import number_rows
 
@@ -113,7 +113,7 @@ def billing_month_spine(starts: DataFrame, as_of: dt.date, horizon: int = 12) ->
         raise ValueError("horizon must be at least 1")
     return (
         starts.select(*SEAT, "start_month", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("months_active"))
-        .select(*SEAT, F.add_months("start_month", F.col("months_active")).alias("billing_month"), "months_active")
+        .select(*SEAT, shift_months("start_month", F.col("months_active")).alias("billing_month"), "months_active")
         .where(F.col("billing_month") <= F.lit(as_of))
     )
 
