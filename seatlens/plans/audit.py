@@ -73,6 +73,11 @@ def audit_totals(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.audit_totals(classified_of(spark, folder), DEFAULT_RULES)
 
 
+def seat_reclaim_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten costliest wasted seats of each department, ranked."""
+    return rollups.reclaim_worklist(wasted_of(spark, folder), 10)
+
+
 def wasted_cte_sql(rules: AuditRules = DEFAULT_RULES) -> str:
     healthy = rules.label_healthy.replace("'", "''")
     return (
@@ -94,4 +99,5 @@ def reference_sql() -> dict[str, str]:
         "top_tools": wasted_cte_sql() + rollups.TOP_TOOLS_SQL,
         "category_summary": wasted_cte_sql() + rollups.CATEGORY_SUMMARY_SQL,
         "audit_totals": wasted_cte_sql() + rollups.AUDIT_TOTALS_SQL.format(healthy=healthy),
+        "seat_reclaim_worklist": wasted_cte_sql() + rollups.RECLAIM_WORKLIST_SQL,
     }

@@ -39,3 +39,8 @@ def test_retention_scans_history_once(spark):
     df = cohorts.cohort_retention(spark, table_dirs()[0])
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1
+
+
+def test_worklist_limits_each_department_before_the_shuffle(spark):
+    plan = physical_plan(audit.seat_reclaim_worklist(spark, table_dirs()[0]))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
