@@ -183,3 +183,76 @@ SELECT tool_name, month, count(*) AS seats, count(*) FILTER (WHERE active) AS ac
        round(CAST(count(*) FILTER (WHERE active) AS DOUBLE) / count(*) * 100, 2) AS utilisation_percentage
 FROM per_seat GROUP BY tool_name, month ORDER BY tool_name, month
 """
+
+
+def cost_per_active_user(history: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Per tool and calendar month: the seats with history that month, the
+    distinct people who logged in, the monthly cost of those seats (each
+    seat's current price while its licence status is exactly Active) and that
+    cost divided by the people; NULL when nobody logged in.
+
+    Seats and people are each reduced with map-side combining before their
+    shuffles; the only large join is seat-months to seat prices on sub_id,
+    and the two results meet on the small (tool, month) grid."""
+    rows = history.where(F.col("tool_name").isNotNull()).select(
+        "tool_name", month_start("billing_month").alias("month"), "sub_id", "emp_id", "login_count"
+    )
+    seat_months = rows.select("tool_name", "month", "sub_id").distinct()
+    prices = (
+        subscriptions.where(F.col("license_status") == "Active")
+        .groupBy("sub_id")
+        .agg(F.max("monthly_cost").alias("monthly_cost"))
+    )
+    paid = (
+        seat_months.join(prices, "sub_id", "left")
+        .groupBy("tool_name", "month")
+        .agg(
+            F.count(F.lit(1)).alias("seats"),
+            F.coalesce(F.sum("monthly_cost"), F.lit(0)).cast("decimal(28,2)").alias("paid_monthly_cost"),
+        )
+    )
+    people = (
+        rows.where((F.col("login_count") > 0) & F.col("emp_id").isNotNull())
+        .select("tool_name", "month", "emp_id")
+        .distinct()
+        .groupBy("tool_name", "month")
+        .agg(F.count(F.lit(1)).alias("active_people"))
+    )
+    return (
+        paid.join(people, ["tool_name", "month"], "left")
+        .select(
+            "tool_name",
+            "month",
+            "seats",
+            F.coalesce(F.col("active_people"), F.lit(0)).alias("active_people"),
+            "paid_monthly_cost",
+            F.try_divide(F.col("paid_monthly_cost").cast("double"), F.col("active_people").cast("double")).alias(
+                "cost_per_active_person"
+            ),
+        )
+        .orderBy("tool_name", "month")
+    )
+
+
+COST_PER_ACTIVE_USER_SQL = """
+WITH rows AS (
+  SELECT tool_name, CAST(date_trunc('month', billing_month) AS DATE) AS month, sub_id, emp_id, login_count
+  FROM historical_usage_logs WHERE tool_name IS NOT NULL
+), prices AS (
+  SELECT sub_id, max(monthly_cost) AS monthly_cost FROM subscriptions
+  WHERE license_status = 'Active' GROUP BY sub_id
+), paid AS (
+  SELECT s.tool_name, s.month, count(*) AS seats,
+         CAST(coalesce(sum(p.monthly_cost), 0) AS DECIMAL(28,2)) AS paid_monthly_cost
+  FROM (SELECT DISTINCT tool_name, month, sub_id FROM rows) s
+  LEFT JOIN prices p ON p.sub_id = s.sub_id
+  GROUP BY s.tool_name, s.month
+), people AS (
+  SELECT tool_name, month, count(DISTINCT emp_id) AS active_people
+  FROM rows WHERE login_count > 0 AND emp_id IS NOT NULL GROUP BY tool_name, month
+)
+SELECT paid.tool_name, paid.month, seats, coalesce(active_people, 0) AS active_people, paid_monthly_cost,
+       CAST(paid_monthly_cost AS DOUBLE) / nullif(CAST(active_people AS DOUBLE), 0) AS cost_per_active_person
+FROM paid LEFT JOIN people ON people.tool_name = paid.tool_name AND people.month = paid.month
+ORDER BY paid.tool_name, paid.month
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatlens.operators import cohorts
-from seatlens.sources.tables import read_table
+from seatlens.sources.tables import read_table, read_tables
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,8 +37,15 @@ def seat_utilisation_trend(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.seat_utilisation_trend(_history(spark, folder))
 
 
+def cost_per_active_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly seat cost per person who logged in, per tool and month."""
+    history, subs = read_tables(spark, folder, "historical_usage_logs", "subscriptions")
+    return cohorts.cost_per_active_user(history, subs)
+
+
 def reference_sql() -> dict[str, str]:
     return {
+        "cost_per_active_user": cohorts.COST_PER_ACTIVE_USER_SQL,
         "seat_utilisation_trend": cohorts.SEAT_UTILISATION_TREND_SQL,
         "cohort_assignment": cohorts.COHORT_ASSIGNMENT_SQL,
         "cohort_activity": cohorts.COHORT_ACTIVITY_SQL,

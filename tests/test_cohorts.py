@@ -64,3 +64,26 @@ def test_seat_utilisation_trend(spark):
     df = spark.createDataFrame(rows, "sub_id string, emp_id string, tool_name string, billing_month date, login_count bigint")
     got = [tuple(r) for r in cohorts.seat_utilisation_trend(df).collect()]
     assert got == [("A", D(2024, 1, 1), 2, 1, 50.0), ("A", D(2024, 2, 1), 1, 0, 0.0)]
+
+
+def test_cost_per_active_user(spark):
+    from decimal import Decimal
+
+    from seatlens.schemas import table_schema
+
+    # Made-up seats and usage.
+    subs = spark.createDataFrame(
+        [("S1", "E1", "A", Decimal("10"), "Active"), ("S2", "E2", "A", Decimal("30"), "Active"),
+         ("S3", "E1", "A", Decimal("50"), "Cancelled")],
+        table_schema("subscriptions"),
+    )
+    history = spark.createDataFrame(
+        [("S1", "E1", "A", D(2024, 1, 1), 2), ("S1", "E1", "A", D(2024, 1, 1), 2), ("S2", "E2", "A", D(2024, 1, 15), 0),
+         ("S3", "E1", "A", D(2024, 1, 1), 5), ("S2", "E2", "A", D(2024, 2, 1), 0)],
+        "sub_id string, emp_id string, tool_name string, billing_month date, login_count bigint",
+    )
+    got = [tuple(r) for r in cohorts.cost_per_active_user(history, subs).collect()]
+    assert got == [
+        ("A", D(2024, 1, 1), 3, 1, Decimal("40.00"), 40.0),
+        ("A", D(2024, 2, 1), 1, 0, Decimal("30.00"), None),
+    ]
