@@ -256,3 +256,60 @@ SELECT paid.tool_name, paid.month, seats, coalesce(active_people, 0) AS active_p
 FROM paid LEFT JOIN people ON people.tool_name = paid.tool_name AND people.month = paid.month
 ORDER BY paid.tool_name, paid.month
 """
+
+
+def retention_by_department(history: DataFrame, employees: DataFrame) -> DataFrame:
+    """Cohort retention split by the holder's department: where adoption of
+    a tool fades.
+
+    Cohorts and offsets are those of cohort_retention.  Each (employee,
+    tool) pair takes the departments of its employee's rows in the staff
+    table (distinct values; a pair whose employee has no row falls under a
+    NULL department, and an employee listed under two departments counts in
+    both).  History is combined per (pair, month) before anything else, and
+    departments are attached to those counts with a broadcast or salted
+    join, so a pool account holding many seats spreads over tasks."""
+    per_month = month_counts(history)
+    with_cohort = per_month.withColumn("cohort_month", F.min("billing_month").over(Window.partitionBy(*PAIR)))
+    departments = employees.select("emp_id", "department").where(F.col("emp_id").isNotNull()).distinct()
+    placed = broadcast_or_salted_join(with_cohort, departments, ["emp_id"], "left")
+    cells = (
+        placed.withColumn("months_active", month_offset("billing_month", "cohort_month"))
+        .where(F.col("months_active").between(0, HORIZON - 1))
+        .groupBy("department", "cohort_month", "tool_name", "months_active")
+        .agg(F.sum("active").alias("active_users"), F.sum("rows").alias("total_users"))
+    )
+    return cells.select(
+        "department",
+        "cohort_month",
+        "tool_name",
+        "months_active",
+        F.col("active_users").cast("bigint").alias("active_users"),
+        F.col("total_users").cast("bigint").alias("total_users"),
+        rounded_percentage("active_users", "total_users").alias("retention_percentage"),
+    ).orderBy(F.col("department").asc_nulls_first(), "cohort_month", "tool_name", "months_active")
+
+
+RETENTION_BY_DEPARTMENT_SQL = """
+WITH keyed AS (
+  SELECT * FROM historical_usage_logs WHERE emp_id IS NOT NULL AND tool_name IS NOT NULL
+), pairs AS (
+  SELECT emp_id, tool_name, min(billing_month) AS cohort_month FROM keyed GROUP BY emp_id, tool_name
+), departments AS (
+  SELECT DISTINCT emp_id, department FROM employees WHERE emp_id IS NOT NULL
+), activity AS (
+  SELECT d.department, p.cohort_month, k.tool_name,
+         CAST((year(k.billing_month) - year(p.cohort_month)) * 12
+              + month(k.billing_month) - month(p.cohort_month) AS INTEGER) AS months_active,
+         k.login_count
+  FROM keyed k
+  JOIN pairs p ON k.emp_id = p.emp_id AND k.tool_name = p.tool_name
+  LEFT JOIN departments d ON d.emp_id = k.emp_id
+)
+SELECT department, cohort_month, tool_name, months_active,
+       count(*) FILTER (WHERE login_count > 0) AS active_users, count(*) AS total_users,
+       round(CAST(count(*) FILTER (WHERE login_count > 0) AS DOUBLE) / count(*) * 100, 2) AS retention_percentage
+FROM activity WHERE months_active BETWEEN 0 AND 11
+GROUP BY department, cohort_month, tool_name, months_active
+ORDER BY department NULLS FIRST, cohort_month, tool_name, months_active
+"""

@@ -43,8 +43,15 @@ def cost_per_active_user(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.cost_per_active_user(history, subs)
 
 
+def tool_retention_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort retention per department of the holder."""
+    history, employees = read_tables(spark, folder, "historical_usage_logs", "employees")
+    return cohorts.retention_by_department(history, employees)
+
+
 def reference_sql() -> dict[str, str]:
     return {
+        "tool_retention_by_department": cohorts.RETENTION_BY_DEPARTMENT_SQL,
         "cost_per_active_user": cohorts.COST_PER_ACTIVE_USER_SQL,
         "seat_utilisation_trend": cohorts.SEAT_UTILISATION_TREND_SQL,
         "cohort_assignment": cohorts.COHORT_ASSIGNMENT_SQL,

@@ -13,6 +13,7 @@ CASES = [
     (bi, "wasted_licenses_detail"),
     (bi, "rule_divergence"),
     (cohorts, "cohort_activity"),
+    (cohorts, "tool_retention_by_department"),
     (governance, "entitlement_drift"),
 ]
 
@@ -36,4 +37,4 @@ def test_salted_path_matches_reference_sql(spark, no_broadcast, module, name):
     assert no_broadcast, "the query did not reach the size check"
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert "_salt" in plan  # the pool account is hot, so the join is salted
-    assert_same_rows(df, module.reference_sql()[name], folder, ordered=name in ("dept_rollup", "entitlement_drift"))
+    assert_same_rows(df, module.reference_sql()[name], folder, ordered=name in ("dept_rollup", "entitlement_drift", "tool_retention_by_department"))
