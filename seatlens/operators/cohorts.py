@@ -107,16 +107,19 @@ def cohort_retention(history: DataFrame) -> DataFrame:
     return retention_from_cells(cohort_cells(history))
 
 
-def approx_active_people(history: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_active_people(history: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct people with logins per tool and calendar month.
 
-    HyperLogLog++ sketches merge on the map side, so no group is gathered in
-    one place; relative_sd 0.01 keeps estimates well within 5 percent."""
+    Uses DataSketches HLL sketches, which merge on the map side, so no group
+    is gathered in one place.  Small groups are counted exactly (the sketch
+    keeps individual hashes until it fills), and lg_config_k 14 gives a
+    relative standard error of about 0.8 percent, so an estimate 5 percent
+    off is a six-sigma event."""
     return (
         _keyed(history)
         .where(F.col("login_count") > 0)
         .groupBy("tool_name", month_start("billing_month").alias("month"))
-        .agg(F.approx_count_distinct("emp_id", relative_sd).alias("active_people"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("emp_id", lg_config_k)).alias("active_people"))
     )
 
 

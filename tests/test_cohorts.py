@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from seatlens.operators import cohorts
 from tests.fixtures import history_table
 
@@ -87,3 +89,24 @@ def test_cost_per_active_user(spark):
         ("A", D(2024, 1, 1), 3, 1, Decimal("40.00"), 40.0),
         ("A", D(2024, 2, 1), 1, 0, Decimal("30.00"), None),
     ]
+
+
+@pytest.mark.parametrize("which", [0, -1])
+def test_approx_active_people_on_tables_within_five_percent(spark, which):
+    from tests.conftest import duck, table_dirs
+    from seatlens.plans import cohorts as cohort_queries
+
+    folder = table_dirs()[which]
+    got = {(r.tool_name, r.month): r.active_people for r in cohort_queries.approx_active_people(spark, folder).collect()}
+    exact = {
+        (t, m): n
+        for t, m, n in duck(folder)
+        .execute(
+            "SELECT tool_name, CAST(date_trunc('month', billing_month) AS DATE), count(DISTINCT emp_id) "
+            "FROM historical_usage_logs WHERE emp_id IS NOT NULL AND tool_name IS NOT NULL AND login_count > 0 "
+            "GROUP BY 1, 2"
+        )
+        .fetchall()
+    }
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - n) <= 0.05 * n for k, n in exact.items())
