@@ -48,6 +48,16 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/seatlens-runs/{purpose}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """df written as Parquet into a new run folder and read back.
+
+    Cuts the lineage with files every executor can read, so a lost executor
+    costs no recomputation; columnar files are smaller than a checkpoint."""
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_concurrently(tasks, max_workers: int = 4) -> list:
     """Run independent Spark actions (zero-argument callables) as concurrent
     jobs and return their results in order.  Spark schedules jobs submitted
