@@ -8,13 +8,13 @@ are its sketch.  Inverted lists of the retained values give the candidates:
 * Two similar sets share at least `least_overlap` retained values.  It is
   therefore enough to list each sketch under its rarest values, which keeps
   passages that many documents share out of the lists.
-* A long list is not expanded into pairs.  Its members are compared with a few
-  hubs first; members that thereby join one component need no further
-  comparison, and only lists that still span several components go on to more
-  hubs, until every remaining pair has been compared.
+* A long list is not expanded into pairs.  Its members are compared with one
+  hub, the set that shares most of its values.  Where that leaves the list in
+  several parts, its members are compared in blocks, by matrix products of
+  their full sets; only the links that connect them leave the task.
 
-The sketch of the union then estimates the similarity of each candidate pair,
-and exact intersection and union sizes of the full sets decide.
+The sketch of the union estimates the similarity of each candidate pair, and
+exact intersection and union sizes of the full sets decide.
 """
 
 from __future__ import annotations
@@ -24,9 +24,10 @@ from dataclasses import dataclass
 from math import floor, sqrt
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatlens.llm.components import connected_components
@@ -34,8 +35,11 @@ from seatlens.session import stored
 
 # Classes whose ids are broadcast to find their texts again, at most.
 MAX_BROADCAST_CLASSES = 500_000
-# Lists up to this length are compared in full in the first pass.
+# Lists up to this length are expanded into pairs.
 SHORT_LIST = 8
+# Shingle hashes in a block of a long list; two blocks meet in a task.
+BLOCK_HASHES = 500_000
+MATRIX_COLUMNS = 2048
 WORD_CACHE = 300_000
 
 
@@ -184,47 +188,121 @@ def _verified(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
     )
 
 
+def _pair(left: str, right: str) -> list[Column]:
+    return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
+
+
+def _similar_size(one: str, other: str, rule: Similarity) -> Column:
+    return 100 * F.least(one, other) >= rule.percent * F.greatest(one, other)
+
+
+def _short_list_pairs(entries: DataFrame, rule: Similarity) -> DataFrame:
+    short = entries.where(F.col("holders") <= SHORT_LIST).select("value", "set_key", "n_shingles")
+    other = short.toDF("value", "other", "other_shingles")
+    met = short.join(other, "value").where("set_key < other").where(_similar_size("n_shingles", "other_shingles", rule))
+    return met.select(*_pair("set_key", "other")).distinct()
+
+
 def _linked_classes(entries: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
     """Components (node, component) of the classes on the lists."""
-    spark = entries.sparkSession
-    links = spark.createDataFrame([], "a binary, b binary")
-    parts = spark.createDataFrame([], "node binary, component binary")
-    active = entries.withColumn("component", F.col("set_key"))
-    order = Window.partitionBy("value").orderBy(F.desc("shared"), "set_key")
-    hubs_per_list = 1
-    while not active.isEmpty():
-        ranked = active.withColumn("place", F.row_number().over(order)).where(
-            F.col("place") <= max(SHORT_LIST, hubs_per_list)
-        )
-        hubs = ranked.where((F.col("place") <= hubs_per_list) | (F.col("holders") <= SHORT_LIST)).select(
-            "value",
-            F.col("set_key").alias("hub"),
-            F.col("n_shingles").alias("hub_shingles"),
-            F.col("component").alias("hub_component"),
-        )
-        pairs = (
-            active.join(hubs, "value")
-            .where("component <> hub_component")
-            .where(
-                100 * F.least("n_shingles", "hub_shingles") >= rule.percent * F.greatest("n_shingles", "hub_shingles")
-            )
-            .select(F.least("set_key", "hub").alias("a"), F.greatest("set_key", "hub").alias("b"))
-            .distinct()
-        )
-        links = links.unionByName(stored(_verified(pairs, sets, rule), "similar-sets"))
-        parts = connected_components(links)
-        # Hubs have met every member of their lists; the rest goes on where a
-        # list still spans several components.
-        rest = (
-            active.join(hubs.select("value", F.col("hub").alias("set_key")), ["value", "set_key"], "left_anti")
-            .drop("component")
-            .join(parts.withColumnRenamed("node", "set_key"), "set_key", "left")
-            .withColumn("component", F.coalesce("component", "set_key"))
-        )
-        apart = rest.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        active = stored(rest.join(apart.where("low <> high").select("value"), "value", "left_semi"), "open-lists")
-        hubs_per_list *= SHORT_LIST
-    return parts
+    long = entries.where(F.col("holders") > SHORT_LIST)
+    hubs = long.groupBy("value").agg(F.max(F.struct("shared", "set_key", "n_shingles")).alias("hub"))
+    met = stored(
+        long.join(hubs, "value")
+        .where("set_key <> hub.set_key")
+        .select(*_pair("set_key", "hub.set_key"), _similar_size("n_shingles", "hub.n_shingles", rule).alias("similar_size"))
+        .distinct(),
+        "hub-pairs",
+    )
+    pairs = _short_list_pairs(entries, rule).unionByName(met.where("similar_size").select("a", "b")).distinct()
+    links = stored(_verified(pairs, sets, rule), "similar-sets")
+    if met.isEmpty():
+        return connected_components(links)
+    open_groups = _open_groups(connected_components(met), connected_components(links), sets)
+    return connected_components(links.unionByName(stored(_compared(open_groups, sets, rule), "similar-in-groups")))
+
+
+def _open_groups(groups: DataFrame, parts: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members of the groups that share long lists but are not yet linked as a
+    whole, cut into blocks: (set_key, cell, block).
+
+    Members of a group's largest linked part need no comparison among each
+    other, so their blocks meet only the blocks of the rest."""
+    members = (
+        groups.toDF("set_key", "group")
+        .join(parts.toDF("set_key", "part"), "set_key", "left")
+        .join(sets.select("set_key", F.size("hashes").alias("hashes")), "set_key")
+        .select("set_key", "group", F.coalesce("part", "set_key").alias("part"), "hashes")
+    )
+    by_part = members.groupBy("group", "part").agg(F.sum("hashes").alias("hashes"))
+    by_group = by_part.groupBy("group").agg(
+        F.count("*").alias("parts"), F.sum("hashes").alias("all"), F.max(F.struct("hashes", "part")).alias("main")
+    )
+    main_blocks = F.when(F.col("main.hashes") > BLOCK_HASHES, F.ceil(F.col("main.hashes") / BLOCK_HASHES)).otherwise(0)
+    sized = by_group.where("parts > 1").withColumn("main_blocks", main_blocks.cast("int"))
+    rest = F.col("all") - F.when(F.col("main_blocks") > 0, F.col("main.hashes")).otherwise(0)
+    sized = sized.select(
+        "group", F.col("main.part").alias("main"), "main_blocks", F.ceil(rest / BLOCK_HASHES).cast("int").alias("rest_blocks")
+    )
+    in_main = (F.col("part") == F.col("main")) & (F.col("main_blocks") > 0)
+    spread = F.xxhash64("set_key")
+    block = F.when(in_main, F.col("rest_blocks") + F.pmod(spread, F.greatest("main_blocks", F.lit(1)))).otherwise(
+        F.pmod(spread, F.greatest("rest_blocks", F.lit(1)))
+    )
+    last = F.col("rest_blocks") + F.when(in_main, 0).otherwise(F.col("main_blocks")) - 1
+    return (
+        members.join(sized, "group")
+        .select("set_key", "group", block.cast("int").alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+        .select("set_key", "block", F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other")).alias("cell"))
+    )
+
+
+def lowest_linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the lowest index it is connected to, by exact overlaps of
+    all pairs, counted as products of the sets' membership matrix."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = holders[column] > 1
+    owner, column = owner[shared], np.cumsum(holders > 1)[column[shared]] - 1
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int((holders > 1).sum()), MATRIX_COLUMNS):
+        low, high = np.searchsorted(column, [first, first + MATRIX_COLUMNS])
+        part = np.zeros((len(sets), MATRIX_COLUMNS), np.float32)
+        part[owner[low:high], column[low:high] - first] = 1
+        common += part @ part.T
+    near = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    root = np.arange(len(sets))
+    while True:
+        low = np.minimum(root, np.where(near, root[None, :], len(sets)).min(1))
+        low = low[low]
+        if (low == root).all():
+            return root
+        root = low
+
+
+def _compared(open_groups: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+    """Links (a, b) that connect what is similar within each cell."""
+    cells = open_groups.join(sets, "set_key")
+    hashes = open_groups.join(sets.select("set_key", F.size("hashes").alias("n")), "set_key").agg(F.sum("n")).first()[0] or 0
+    parts = max(1, hashes // (4 * BLOCK_HASHES))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, cell in group.groupby("cell", sort=False):
+            keys = cell["set_key"].to_numpy()
+            root = lowest_linked(cell["hashes"].to_list(), rule.percent)
+            found += [(keys[k], keys[r]) for k, r in enumerate(root) if k != r]
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    return (
+        cells.withColumn("task", F.pmod("cell", F.lit(parts)))
+        .select("task", "cell", "set_key", "hashes")
+        .groupBy("task")
+        .applyInPandas(compare, "a binary, b binary")
+    )
 
 
 def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
