@@ -11,6 +11,7 @@ import base64
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -18,6 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatlens.llm.batches import small
+
 # How the vocabulary's texts are split before bytes are merged.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONG_TEXT = 50_000
@@ -57,8 +60,9 @@ def safe_pieces(text: str, size: int = LONG_TEXT) -> Iterator[str]:
     yield text[start:]
 
 
-def encode(text: str, encoding: tiktoken.Encoding) -> list[int]:
-    return [token for piece in safe_pieces(text) for token in encoding.encode_ordinary(piece)]
+def encode(text: str, encoding: tiktoken.Encoding) -> np.ndarray:
+    ids = [np.array(encoding.encode_ordinary(piece), np.int32) for piece in safe_pieces(text)]
+    return np.concatenate(ids)
 
 
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -69,7 +73,7 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(ranks.value)
-        for batch in batches:
+        for batch in small(batches):
             ids = pa.array([encode(t.as_py() or "", encoding) for t in batch.column(1)], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "token_ids"])
 
@@ -85,7 +89,7 @@ def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(ranks.value)
-        for batch in batches:
+        for batch in small(batches):
             decoded = pa.array([encoding.decode_bytes(ids or []) for ids in batch.column(1).to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, decoded], ["doc_id", "token_ids", "decoded"])
 

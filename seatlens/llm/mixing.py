@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatlens.llm.batches import in_parts
 from seatlens.llm.text import WORD, word_count
 from seatlens.session import stored
 
@@ -247,10 +248,13 @@ def mixed_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
     def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, taken in columns:
-            yield pa.array(
-                [_taken_text(t, [(r["word"], r["words"]) for r in runs], word) for t, runs in zip(texts.to_pylist(), taken.to_pylist(), strict=True)],
-                pa.string(),
-            )
+            cut_texts: list[str] = []
+            for some, runs in zip(in_parts(texts), in_parts(taken), strict=True):
+                cut_texts += [
+                    _taken_text(t, [(r["word"], r["words"]) for r in own], word)
+                    for t, own in zip(some.to_pylist(), runs.to_pylist(), strict=True)
+                ]
+            yield pa.array(cut_texts, pa.string())
 
     joined = whole.join(runs, same).select("row", F.explode("taken").alias("runs"))
     text = F.arrow_udf(cut, "string")(F.col("row.text"), F.col("runs"))

@@ -30,6 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatlens.llm.batches import small
 from seatlens.llm.components import connected_components
 from seatlens.session import stored
 
@@ -40,7 +41,7 @@ SHORT_LIST = 8
 # Shingle hashes in a block of a long list; two blocks meet in a task.
 BLOCK_HASHES = 500_000
 MATRIX_COLUMNS = 2048
-WORD_CACHE = 300_000
+WORD_CACHE = 200_000
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,7 @@ def sketch_documents(docs: DataFrame, rule: Similarity) -> DataFrame:
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _WordHashes()
-        for batch in batches:
+        for batch in small(batches):
             sizes, keys, kept = [], [], []
             for text in batch.column(1):
                 hashes = shingle_hashes(text.as_py(), rule.words, words)
@@ -152,7 +153,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, rule: Similarity) -> DataFram
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _WordHashes()
-        for batch in batches:
+        for batch in small(batches):
             found = [shingle_hashes(text.as_py(), rule.words, words) for text in batch.column(1)]
             right = [k for k, h in enumerate(found) if _set_key(h) == batch.column(0)[k].as_py()]
             hashes = _list_column([found[k] for k in right])

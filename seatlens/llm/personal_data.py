@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatlens.llm.batches import in_parts, small
 from seatlens.llm.sampling import hash_sample
 
 KINDS = ("email", "ip", "card", "phone")
@@ -263,7 +264,7 @@ def personal_data(docs: DataFrame, weights: FieldWeights) -> DataFrame:
     empty and hold none; other columns are ignored."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             result = find_spans([t or "" for t in batch.column(1).to_pylist()], weights)
             named = [
                 pa.array([[{"kind": KINDS[k], "start": s, "end": e} for k, s, e in row[which]] for row in result], _SPANS)
@@ -292,10 +293,11 @@ def mask_personal_data(docs: DataFrame, weights: FieldWeights) -> DataFrame:
 
     def mask(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in texts:
-            values = column.to_pylist()
-            spans = find_spans([v or "" for v in values], weights)
-            yield pa.array(
-                [v if v is None else masked(v, f + a) for v, (f, a) in zip(values, spans, strict=True)], pa.string()
-            )
+            done: list[str | None] = []
+            for part in in_parts(column):
+                values = part.to_pylist()
+                spans = find_spans([v or "" for v in values], weights)
+                done += [v if v is None else masked(v, f + a) for v, (f, a) in zip(values, spans, strict=True)]
+            yield pa.array(done, pa.string())
 
     return docs.withColumn("text", F.arrow_udf(mask, "string")("text"))

@@ -144,15 +144,15 @@ def jensen_shannon(p: Column, q: Column) -> Column:
 
 
 def language_references(measured: DataFrame) -> DataFrame:
-    """Histograms of all texts of each language: (reference_lang,
+    """Shares over all texts of each language: (reference_lang,
     reference_characters, reference_common)."""
 
     def summed(name: str, bins: int) -> Column:
         return F.array(*[F.sum(F.col(name)[k]) for k in range(bins)])
 
     return measured.where("lang is not null").groupBy(F.col("lang").alias("reference_lang")).agg(
-        summed("characters", len(CHARACTER_CLASSES) + 1).alias("reference_characters"),
-        summed("common", len(COMMON_WORDS)).alias("reference_common"),
+        _shares(summed("characters", len(CHARACTER_CLASSES) + 1)).alias("reference_characters"),
+        _shares(summed("common", len(COMMON_WORDS))).alias("reference_common"),
     )
 
 
@@ -168,8 +168,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     references = language_references(measured)
     own = measured.join(references, measured.lang == references.reference_lang, "left")
     total = reduce(lambda a, b: a + b, [F.col("common")[k] for k in range(len(COMMON_WORDS))])
-    characters = jensen_shannon(_shares(F.col("characters")), _shares(F.col("reference_characters")))
-    words = jensen_shannon(_shares(F.col("common")), _shares(F.col("reference_common")))
+    characters = jensen_shannon(_shares(F.col("characters")), F.col("reference_characters"))
+    words = jensen_shannon(_shares(F.col("common")), F.col("reference_common"))
     judged = own.select(
         "doc_id",
         "n_words",

@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from seatlens.llm.batches import small
 from seatlens.llm.sampling import hash_sample
 
 SAMPLE_TEXTS = 2000
 FREQUENT_PRE_TOKENS = 50_000
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 200_000
 
 # How byte-level tokenizers split texts before merging bytes.
 PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -92,7 +93,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text_of, frequent = shared.value
         lengths = PreTokenLengths(_tokenizer(text_of), frequent)
-        for batch in batches:
+        for batch in small(batches):
             counts = [lengths.count(t.as_py() or "") for t in batch.column(1)]
             columns = [batch.column(0), batch.column(2), pa.array(counts, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_tokens"])
