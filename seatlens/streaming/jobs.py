@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,7 @@ from seatlens.operators.ledger import LEDGER_COLUMNS, holders
 from seatlens.operators.lookup import broadcast_or_salted_join, fits_broadcast
 from seatlens.rules import DEFAULT_RULES, AuditRules
 from seatlens.schemas import table_schema
-from seatlens.session import cut_lineage
+from seatlens.session import cut_lineage, run_folder
 from seatlens.sources.fs import HadoopFs
 
 
@@ -81,26 +83,26 @@ def waste_report_streaming(
     its wasted rows are appended to the Parquet table at `target`.  Taken
     together the appended rows equal the batch waste report.
 
-    The static side is materialised once.  When it is checked to be small
-    it is broadcast to every micro-batch.  Otherwise, with seats_table, it
-    is stored as that catalog table, bucketed and sorted on the three join
-    keys (`buckets`, by default the session's shuffle partitions): every
-    micro-batch then shuffles only its own rows into the buckets and reads
-    the seats without a shuffle, instead of re-shuffling the whole seat
-    table per batch."""
+    The static side is materialised once and broadcast to every micro-batch
+    when it is checked to be small.  With seats_table it is stored under that
+    name and a suffix of this run, bucketed and sorted on the three join keys
+    (`buckets`, by default the session's shuffle partitions): every micro-batch
+    then shuffles only its own rows into the buckets instead of the whole seat
+    table.  Runs do not share the table; its files lie in a run folder."""
     seats = subscriptions.select("sub_id", "emp_id", "tool_name", "monthly_cost", "license_status").where(
         F.col("license_status") == "Active"
     )
     seat_holders = cut_lineage(broadcast_or_salted_join(seats, holders(employees), ["emp_id"]))
-    if fits_broadcast(seat_holders):
-        seat_holders = F.broadcast(seat_holders)
-    elif seats_table:
+    if seats_table:
+        quote = "`" if seats_table.endswith("`") else ""
+        seats_table = f"{seats_table.removesuffix('`')}_{uuid.uuid4().hex}{quote}"
         keys = ["sub_id", "emp_id", "tool_name"]
         n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        seat_holders.write.mode("overwrite").format("parquet").bucketBy(n, *keys).sortBy(*keys).saveAsTable(
-            seats_table
-        )
+        by_bucket = seat_holders.repartition(n, *keys).write.format("parquet").bucketBy(n, *keys).sortBy(*keys)
+        by_bucket.option("path", run_folder(spark, "stream-seats")).saveAsTable(seats_table)
         seat_holders = spark.table(seats_table)
+    if fits_broadcast(seat_holders):
+        seat_holders = F.broadcast(seat_holders)
     usage = _reader(spark, usage_source, "usage_logs", max_files_per_trigger).select(
         "sub_id", "emp_id", "tool_name", "last_login_date", "logins_last_30_days"
     )
