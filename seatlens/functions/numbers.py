@@ -13,7 +13,7 @@ def _col(c: Column | str) -> Column:
 # Leading ASCII white space, then an optional sign and a run of ASCII digits.
 _INT_PREFIX = r"^[ \t\n\x0B\f\r]*([+-]?[0-9]+)"
 # Optional sign, ASCII digits, optional fraction; nothing else.
-_PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def lenient_int(text: Column | str) -> Column:

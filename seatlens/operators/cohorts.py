@@ -110,7 +110,8 @@ def cohort_retention(history: DataFrame) -> DataFrame:
 def approx_active_people(history: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct people with logins per tool and calendar month.
 
-    Uses DataSketches HLL sketches, which merge on the map side, so no group
+    Ids are sketched with a prefix, since sketches skip empty texts.  Uses
+    DataSketches HLL sketches, which merge on the map side, so no group
     is gathered in one place.  Small groups are counted exactly (the sketch
     keeps individual hashes until it fills), and lg_config_k 14 gives a
     relative standard error of about 0.8 percent, so an estimate 5 percent
@@ -119,7 +120,7 @@ def approx_active_people(history: DataFrame, lg_config_k: int = 14) -> DataFrame
         _keyed(history)
         .where(F.col("login_count") > 0)
         .groupBy("tool_name", month_start("billing_month").alias("month"))
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("emp_id", lg_config_k)).alias("active_people"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), "emp_id"), lg_config_k)).alias("active_people"))
     )
 
 

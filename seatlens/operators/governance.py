@@ -28,11 +28,12 @@ def _active(subscriptions: DataFrame) -> DataFrame:
 def entitlement_drift(
     subscriptions: DataFrame, employees: DataFrame, department_tools: DataFrame, default_tool: str = DEFAULT_TOOL
 ) -> DataFrame:
-    """Active seats outside the policy, per department and tool: seat rows and
-    their monthly and annual cost, largest monthly cost first."""
-    seats = broadcast_or_salted_join(
-        _active(subscriptions), holders(employees).select("emp_id", "department"), ["emp_id"]
-    )
+    """Active seats outside the policy, per department and tool: seats and
+    their monthly and annual cost, largest monthly cost first.  Repeated rows
+    of a seat count once, at the highest cost."""
+    distinct_seats = _active(subscriptions).groupBy("sub_id", "emp_id", "tool_name").agg(F.max("monthly_cost").alias("monthly_cost"))
+    departments = holders(employees).select("emp_id", "department").distinct()
+    seats = broadcast_or_salted_join(distinct_seats, departments, ["emp_id"])
     listed = department_tools.select("department").distinct().withColumn("_listed", F.lit(True))
     granted = department_tools.select("department", "tool_name").distinct().withColumn("_granted", F.lit(True))
     flagged = lookup_join(lookup_join(seats, listed, ["department"], "left"), granted, ["department", "tool_name"], "left")
@@ -86,8 +87,9 @@ def duplicate_seats(subscriptions: DataFrame) -> DataFrame:
 ENTITLEMENT_DRIFT_SQL = """
 WITH seats AS (
   SELECT s.sub_id, s.tool_name, s.monthly_cost, e.department
-  FROM subscriptions s JOIN employees e ON e.emp_id = s.emp_id
-  WHERE s.license_status = 'Active'
+  FROM (SELECT sub_id, emp_id, tool_name, max(monthly_cost) AS monthly_cost
+        FROM subscriptions WHERE license_status = 'Active' GROUP BY sub_id, emp_id, tool_name) s
+  JOIN (SELECT DISTINCT emp_id, department FROM employees) e ON e.emp_id = s.emp_id
 ), flagged AS (
   SELECT seats.*,
          EXISTS (SELECT 1 FROM department_tools p WHERE p.department = seats.department) AS listed,

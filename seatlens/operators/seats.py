@@ -65,17 +65,13 @@ def provision_seats(
     )
     prices = tool_prices.select("tool_name", F.col("monthly_cost").alias("_price"))
     priced = lookup_join(granted, prices, ["tool_name"], "left")
-    return priced.select(
+    unpriced = F.raise_error(F.concat(F.lit("no price for granted tool: "), F.coalesce("tool_name", F.lit("NULL"))))
+    # As a filter the check also runs when the price itself is not read.
+    return priced.where(F.when(F.col("_price").isNull(), unpriced.cast("boolean")).otherwise(True)).select(
         "emp_id",
         "tool_name",
         "position",
-        F.when(
-            F.col("_price").isNull(),
-            F.raise_error(F.concat(F.lit("no price for granted tool: "), F.coalesce(F.col("tool_name"), F.lit("NULL")))),
-        )
-        .otherwise(F.col("_price"))
-        .cast("decimal(18,2)")
-        .alias("monthly_cost"),
+        F.col("_price").cast("decimal(18,2)").alias("monthly_cost"),
         F.lit("Active").alias("license_status"),
     )
 
@@ -94,16 +90,12 @@ def seat_starts(subscriptions: DataFrame, history: DataFrame) -> DataFrame:
     month of their earliest billing month; seats without history are left
     out.
 
-    Both sides are reduced per seat id with map-side combining (the distinct
-    holder and tool variants of a seat, and its earliest month), so both
-    arrive hash-partitioned by sub_id and the join adds no further shuffle."""
+    The seats are partitioned by sub_id before repeated rows are removed, as
+    the earliest months are, so the join adds no further shuffle, and a filter
+    on the tool reaches the scan of the seats."""
     starts = history.groupBy("sub_id").agg(month_start(F.min("billing_month")).alias("start_month"))
-    variants = subscriptions.groupBy("sub_id").agg(F.collect_set(F.struct("emp_id", "tool_name")).alias("_variants"))
-    return (
-        variants.join(starts, "sub_id")
-        .select("sub_id", F.explode("_variants").alias("_seat"), "start_month")
-        .select("sub_id", "_seat.emp_id", "_seat.tool_name", "start_month")
-    )
+    seats = subscriptions.select(*SEAT).repartition("sub_id").distinct()
+    return seats.join(starts, "sub_id").select(*SEAT, "start_month")
 
 
 def billing_month_spine(starts: DataFrame, as_of: dt.date, horizon: int = 12) -> DataFrame:
@@ -153,9 +145,10 @@ def cohort_sample(selected: DataFrame, fraction: float = 0.40, seed: int = 42) -
 
 def cohort_membership(spine: DataFrame, sample: DataFrame) -> DataFrame:
     """Spine rows with in_cohort = whether their seat is in the sample."""
-    members = sample.select(*SEAT).distinct().withColumn("_member", F.lit(True))
-    return spine.join(members, SEAT, "left").select(
-        *spine.columns, F.coalesce(F.col("_member"), F.lit(False)).alias("in_cohort")
+    members = sample.select(*[F.col(c).alias(f"_{c}") for c in SEAT]).distinct().withColumn("_member", F.lit(True))
+    same = [spine[c].eqNullSafe(members[f"_{c}"]) for c in SEAT]
+    return spine.join(members, same, "left").select(
+        *[spine[c] for c in spine.columns], F.coalesce(F.col("_member"), F.lit(False)).alias("in_cohort")
     )
 
 

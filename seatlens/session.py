@@ -20,9 +20,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise df reliably so that later actions read it back instead of
     recomputing it, and a lost executor costs no recomputation of its inputs.
 
-    Uses a reliable checkpoint in spark.checkpoint.dir.  Without such a
-    folder the frame is persisted (memory and disk) instead, which Spark
-    recomputes from lineage if an executor is lost.
+    Uses a reliable checkpoint in spark.checkpoint.dir.  Without that setting a
+    local session writes the rows to a run folder; a cluster requires it.
     """
     spark = df.sparkSession
     folder = checkpoint_dir(spark)
@@ -31,7 +30,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(folder)
         return df.checkpoint(eager=True)
-    return df.persist()
+    return stored(df, "lineage")
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
@@ -48,6 +47,12 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/seatlens-runs/{purpose}-{uuid.uuid4().hex}"
 
 
+def fixed_folder(spark: SparkSession, purpose: str) -> str:
+    """The folder under spark.checkpoint.dir that every run uses for `purpose`."""
+    runs, _, _ = run_folder(spark, purpose).rpartition("/seatlens-runs/")
+    return f"{runs}/seatlens-{purpose}"
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """df written as Parquet into a new run folder and read back.
 
