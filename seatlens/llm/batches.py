@@ -13,8 +13,10 @@ def small(batches: Iterator[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa.Re
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+        pa.default_memory_pool().release_unused()
 
 
 def in_parts(column: pa.Array, rows: int = ROWS) -> Iterator[pa.Array]:
     for start in range(0, len(column), rows):
         yield column.slice(start, rows)
+    pa.default_memory_pool().release_unused()

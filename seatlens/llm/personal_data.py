@@ -128,6 +128,9 @@ def _features(core: str, digits: str) -> list[float]:
     ]
 
 
+FEATURES = len(_features("0", "0"))
+
+
 def find_nodes(texts: list[str], known: list[list[Span]]) -> Nodes:
     spans, features, observed, chain, skip = [], [], [], [], []
     for number, text in enumerate(texts):
@@ -155,7 +158,7 @@ def find_nodes(texts: list[str], known: list[list[Span]]) -> Nodes:
                 skip.append((latest[key], node))
             latest[key] = node
     pairs = [np.array(p, np.int64).reshape(-1, 2) for p in (chain, skip)]
-    return Nodes(spans, np.array(features, float).reshape(len(spans), -1), np.array(observed, np.int64), *pairs)
+    return Nodes(spans, np.array(features, float).reshape(-1, FEATURES), np.array(observed, np.int64), *pairs)
 
 
 @dataclass(frozen=True)
@@ -178,7 +181,7 @@ def fit_weights(texts: list[str], steps: int = 400) -> FieldWeights:
     word every label keeps the same weight except outside, which wins."""
     nodes = find_nodes(texts, [pattern_spans(t) for t in texts])
     x, y = nodes.features, np.eye(LABELS)[nodes.observed]
-    weights = np.zeros((len(_features("0", "0")), LABELS))
+    weights = np.zeros((FEATURES, LABELS))
     if not len(x):
         weights[0, OUTSIDE] = 5
     for _ in range(steps if len(x) else 0):

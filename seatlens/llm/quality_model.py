@@ -127,7 +127,7 @@ def quality_score(text: Column, model: QualityModel) -> Column:
 
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in texts:
-            rows = np.array([statistics(t.as_py()) for t in column], float).reshape(len(column), -1)
-            yield pa.array(model.scores(rows) if len(rows) else [], pa.float64())
+            rows = np.array([statistics(t.as_py()) for t in column], float).reshape(-1, len(model.low.mean))
+            yield pa.array(model.scores(rows), pa.float64())
 
     return F.arrow_udf(score, "double")(text)

@@ -87,6 +87,7 @@ def test_random_field_adds_values_that_run_together_and_nothing_to_clean_texts(s
     (found, added), *rest = personal_data.find_spans([f"see {CARD} {CARD} there", *clean], weights)
     assert found == [] and [(k, e - s) for k, s, e in added] == [(2, 16), (2, 16)]
     assert all(r == ([], []) for r in rest)
+    assert personal_data.find_spans(["no clue", "an @ alone"], weights) == [([], []), ([], [])]
     masked = personal_data.mask_personal_data(documents(spark, [f"a {CARD}, b@c.de", None, *some]), weights).collect()
     assert masked[0]["text"] == "a [CARD], [EMAIL]" and masked[1]["text"] is None
     assert personal_data.personal_data(documents(spark, []), weights).count() == 0
