@@ -199,8 +199,10 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix()) -> tuple[DataFrame, DataFrame
     )
     begin = F.greatest("start", F.col("block") * size)
     end = F.least(F.col("start") + F.col("size"), F.col("block") * size + F.col("take"))
+    # Both sides grow with the corpus, though they compress to little; the hint
+    # keeps Spark from broadcasting them.
     pieces = (
-        parts.join(_draws(sizes, shares, mix), ["number", "block"])
+        parts.join(_draws(sizes, shares, mix).hint("merge"), ["number", "block"])
         .select("shard", "pass", "number", "start", (begin - F.col("start")).alias("word"), (end - begin).alias("words"))
         .where("words > 0")
     )
@@ -213,7 +215,7 @@ def words_taken(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     taken = pieces.groupBy("number", "start").agg(F.sum("words").alias("taken"))
     # Documents without words share their place with the next one.
     found = documents.withColumn("place", F.when(F.col("size") > 0, F.col("start")))
-    return found.join(taken.withColumnRenamed("start", "place"), ["number", "place"], "left").select(
+    return found.join(taken.withColumnRenamed("start", "place").hint("merge"), ["number", "place"], "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
     )
 
