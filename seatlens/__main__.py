@@ -2,7 +2,7 @@
 
     python -m seatlens load  --source /landing/licences --database licences
     python -m seatlens audit --database licences --reports /reports [--source /landing/licences]
-                             [--detail-in-parts]
+                             [--detail-in-parts] [--single-line]
     python -m seatlens views --database licences
 
 Sources are `<source>/<table>.csv` for employees, subscriptions, usage_logs
@@ -38,6 +38,12 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
         action="store_true",
         help="write the waste report in parallel as part files into a new folder",
     )
+    for command in (load, audit):
+        command.add_argument(
+            "--single-line",
+            action="store_true",
+            help="no field of the sources holds a line break, so large files are read in parallel",
+        )
     views = sub.add_parser("views", help="publish the BI views over the stored tables")
     views.add_argument("--database", required=True)
     return parser.parse_args(argv)
@@ -49,7 +55,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     spark = spark or SparkSession.builder.appName(f"seatlens-{args.command}").getOrCreate()
     if args.command == "load":
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{args.database}`")
-        load_job(spark, args.source, args.database).reconciliation.show(truncate=False)
+        load_job(spark, args.source, args.database, multi_line=not args.single_line).reconciliation.show(truncate=False)
     elif args.command == "audit":
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{args.database}`")
         result = audit_job(
@@ -59,6 +65,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             AuditRules.from_env(),
             source_folder=args.source,
             detail_in_parts=args.detail_in_parts,
+            multi_line=not args.single_line,
         )
         result.summary.show(truncate=False)
         for report in result.reports:

@@ -22,19 +22,21 @@ def is_header_repeat(columns: list[str]) -> F.Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def parsed_fields(null_tokens: tuple[str, ...] = NULL_TOKENS) -> dict[str, F.Column]:
+    """The typed value of each text column of the export."""
+    clean = {c: null_if_token(F.col(c), null_tokens) for c in LANDING_COLUMNS}
+    return clean | {
+        "last_login_date": iso_date(clean["last_login_date"]),
+        "logins_last_30_days": plain_number(clean["logins_last_30_days"]),
+    }
+
+
 def parse_usage_landing(landing: DataFrame, null_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """Typed usage rows from the text export: sub_id, emp_id and tool_name as
     text (spaces kept), last_login_date from exact yyyy-MM-dd calendar dates,
     logins_last_30_days from plain decimal numbers."""
     kept = landing.where(~is_header_repeat(LANDING_COLUMNS))
-    clean = {c: null_if_token(F.col(c), null_tokens) for c in LANDING_COLUMNS}
-    return kept.select(
-        clean["sub_id"].alias("sub_id"),
-        clean["emp_id"].alias("emp_id"),
-        clean["tool_name"].alias("tool_name"),
-        iso_date(clean["last_login_date"]).alias("last_login_date"),
-        plain_number(clean["logins_last_30_days"]).alias("logins_last_30_days"),
-    )
+    return kept.select(*[value.alias(c) for c, value in parsed_fields(null_tokens).items()])
 
 
 # DuckDB statement of the parse.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from seatlens.operators.lookup import broadcast_or_salted_join, fits_broadcast
 from seatlens.rules import DEFAULT_RULES, AuditRules
 from seatlens.schemas import table_schema
 from seatlens.session import cut_lineage, run_folder
+from seatlens.sources.catalog import add_folder, qualified
 from seatlens.sources.fs import HadoopFs
 
 
@@ -61,6 +63,34 @@ def history_incremental_load(
     return _run(writer.start(target), wait)
 
 
+def history_table_load(
+    spark: SparkSession,
+    source: str,
+    database: str,
+    checkpoint: str,
+    table: str = "historical_usage_logs",
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    wait: bool = True,
+) -> StreamingQuery:
+    """Append monthly usage history arriving under `source` to the stored
+    history table that the BI views read, exactly once.
+
+    Each micro-batch becomes one folder of the table, named after the stream
+    and the batch, so a batch replayed after a stop is not added twice.  After
+    a finished run this session's views show the new rows; other sessions see
+    them after refreshing the table."""
+    stream = _reader(spark, source, "historical_usage_logs", max_files_per_trigger)
+    name = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+    writer = stream.writeStream.foreachBatch(
+        lambda batch, batch_id: add_folder(batch.sparkSession, database, table, batch, f"arrivals-{name}-{batch_id}")
+    ).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    query = _run(writer.start(), wait)
+    spark.catalog.refreshTable(qualified(database, table))
+    return query
+
+
 def waste_report_streaming(
     spark: SparkSession,
     usage_source: str,
@@ -125,13 +155,14 @@ def retention_from_month_counts(counts: DataFrame) -> DataFrame:
     return cohorts.retention_from_cells(cohorts.cells_from_month_counts(merged))
 
 
-def _versions(spark: SparkSession, folder: str, key: str = "batch_id") -> list[int]:
-    """Ids of the `<key>=<n>` partitions under folder."""
+def _latest_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """The last version of the cells before batch_id, found from its id
+    backwards, without listing the folder."""
     fs = HadoopFs(spark, folder)
-    if not fs.exists(folder):
-        return []
-    names = [p.rsplit("/", 1)[-1] for p in fs.list_dirs(folder)]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{key}="))
+    for past in range(batch_id - 1, -1, -1):
+        if fs.exists(f"{folder}/batch_id={past}"):
+            return spark.read.parquet(f"{folder}/batch_id={past}")
+    return None
 
 
 def _signed(cells: DataFrame, sign: int) -> DataFrame:
@@ -148,26 +179,17 @@ def _sum_counts(counts: DataFrame) -> DataFrame:
 
 def _counts_before(spark: SparkSession, state: str, batch_id: int) -> DataFrame | None:
     """All per-(pair, month) counts of batches before batch_id: the latest
-    compacted snapshot before it plus the batch files after that snapshot."""
-    snapshots = f"{state}/_snapshots"
-    covered = [v for v in _versions(spark, snapshots, "upto") if v < batch_id]
-    deltas = [v for v in _versions(spark, state) if v < batch_id and (not covered or v > covered[-1])]
-    parts = []
-    if covered:
-        parts.append(spark.read.parquet(f"{snapshots}/upto={covered[-1]}"))
-    if deltas:
-        low = covered[-1] if covered else -1
-        parts.append(
-            spark.read.parquet(state)
-            .where((F.col("batch_id") > low) & (F.col("batch_id") < batch_id))
-            .drop("batch_id")
-        )
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    compacted snapshot before it plus the batch folders after that snapshot,
+    found from batch_id backwards; older folders are neither listed nor read."""
+    fs = HadoopFs(spark, state)
+    paths = []
+    for past in range(batch_id - 1, -1, -1):
+        if fs.exists(f"{state}/_snapshots/upto={past}"):
+            paths.append(f"{state}/_snapshots/upto={past}")
+            break
+        if fs.exists(f"{state}/batch_id={past}"):
+            paths.append(f"{state}/batch_id={past}")
+    return spark.read.parquet(*paths) if paths else None
 
 
 def merge_retention_batch(
@@ -188,7 +210,7 @@ def merge_retention_batch(
     delta = cohorts.month_counts(batch).persist()
     try:
         earlier = _counts_before(spark, state, batch_id)
-        earlier_cells = [v for v in _versions(spark, result) if v < batch_id]
+        previous = _latest_before(spark, result, batch_id)
         if earlier is not None:
             touched = delta.select(*PAIR).distinct()
             old_counts = _sum_counts(earlier.join(touched, PAIR, "left_semi"))
@@ -198,8 +220,7 @@ def merge_retention_batch(
             )
         else:
             change = _signed(cohorts.cells_from_month_counts(delta), 1)
-        if earlier_cells:
-            previous = spark.read.parquet(result).where(F.col("batch_id") == earlier_cells[-1]).drop("batch_id")
+        if previous is not None:
             change = previous.unionByName(change)
         cells = (
             change.groupBy(*CELL)
@@ -265,10 +286,11 @@ def cohort_retention_streaming(
 def read_retention(spark: SparkSession, result: str) -> DataFrame:
     """The latest version of the maintained retention table, in cohort, tool
     and offset order."""
-    versions = _versions(spark, result)
-    if not versions:
+    fs = HadoopFs(spark, result)
+    folders = [p for p in fs.list_dirs(result) if "/batch_id=" in p] if fs.exists(result) else []
+    if not folders:
         # No history has arrived yet: an empty table.
         cells = spark.createDataFrame([], CELL_SCHEMA)
     else:
-        cells = spark.read.parquet(result).where(F.col("batch_id") == versions[-1]).drop("batch_id")
+        cells = spark.read.parquet(max(folders, key=lambda p: int(p.rsplit("=", 1)[-1])))
     return cohorts.retention_from_cells(cells)

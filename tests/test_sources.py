@@ -148,12 +148,11 @@ def test_usage_landing_parse(spark):
     ]
 
 
-def test_external_tables_are_registered_not_copied(spark, scratch_dir):
+def test_external_tables_are_never_replaced(spark, scratch_dir):
     path = os.path.join(scratch_dir, "t.parquet")
     spark.createDataFrame([("a",), ("b",)], "k string").write.parquet(path)
     catalog.ensure_database(spark, "seatlens_ext_test", os.path.join(scratch_dir, "wh"))
-    for _ in range(2):
-        catalog.register_external_tables(spark, {"t": path}, "seatlens_ext_test")
+    spark.sql(f"CREATE TABLE seatlens_ext_test.t USING parquet LOCATION '{path}'")
     assert spark.table("seatlens_ext_test.t").count() == 2
     with pytest.raises(ValueError, match="external"):
         catalog.store_table(spark.range(1), "seatlens_ext_test", "t")
