@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatlens.functions import norm_status
 from seatlens.operators.ledger import holders
 from seatlens.operators.lookup import broadcast_or_salted_join, lookup_join
 from seatlens.operators.seats import DEFAULT_TOOL
@@ -163,3 +164,61 @@ GROUP BY s.emp_id, p.category
 HAVING count(DISTINCT s.tool_name) > 1
 ORDER BY monthly_cost DESC, s.emp_id, p.category
 """
+
+
+def unaudited_seats(subscriptions: DataFrame, employees: DataFrame, usage_logs: DataFrame) -> DataFrame:
+    """Active paid seats that the audit's ledger leaves out, with the first
+    reason that holds and their highest monthly cost:
+
+    * licence status: active only once spaces and case are ignored
+    * no employee: no holder of the seat is on the staff list
+    * no usage: the usage snapshot does not name the seat
+    * usage mismatch: the snapshot names another holder or tool
+
+    Every active seat is either here or in the ledger; repeated rows change
+    nothing."""
+    key = ["sub_id", "emp_id", "tool_name"]
+    yes = F.lit(True)
+    active = subscriptions.where(norm_status("license_status") == "active").select(
+        *key, "monthly_cost", (F.col("license_status") == "Active").alias("_exact")
+    )
+    staff = employees.select("emp_id").distinct().withColumn("_staffed", yes)
+    used = usage_logs.select(*key).distinct().withColumn("_used", yes)
+    rows = broadcast_or_salted_join(active, staff, ["emp_id"], "left").join(used, key, "left")
+    held = F.col("_exact") & F.col("_staffed").isNotNull()
+    seats = rows.groupBy("sub_id").agg(
+        F.max("monthly_cost").alias("monthly_cost"),
+        F.bool_or("_exact").alias("_exact"),
+        F.bool_or(held).alias("_held"),
+        F.bool_or(held & F.col("_used").isNotNull()).alias("_audited"),
+    )
+    named = usage_logs.select("sub_id").distinct().withColumn("_named", yes)
+    reason = (
+        F.when(~F.col("_exact"), "licence status")
+        .when(~F.col("_held"), "no employee")
+        .when(F.col("_named").isNull(), "no usage")
+        .otherwise("usage mismatch")
+    )
+    return seats.where(~F.col("_audited")).join(named, "sub_id", "left").select(
+        "sub_id", reason.alias("reason"), "monthly_cost"
+    )
+
+
+UNAUDITED_SEATS_SQL = """
+WITH active AS (
+  SELECT s.*, s.license_status = 'Active' AS exact, s.emp_id IN (SELECT emp_id FROM employees WHERE emp_id IS NOT NULL) AS staffed
+  FROM subscriptions s WHERE lower(trim(s.license_status, ' ')) = 'active'
+), seats AS (
+  SELECT sub_id, max(monthly_cost) AS monthly_cost, bool_or(exact) AS exact,
+         bool_or(exact AND coalesce(staffed, false)) AS held
+  FROM active GROUP BY sub_id
+)
+SELECT sub_id,
+       CASE WHEN NOT exact THEN 'licence status' WHEN NOT held THEN 'no employee'
+            WHEN sub_id NOT IN (SELECT sub_id FROM usage_logs WHERE sub_id IS NOT NULL) THEN 'no usage'
+            ELSE 'usage mismatch' END AS reason, monthly_cost
+FROM seats
+WHERE NOT EXISTS (
+  SELECT 1 FROM active a JOIN usage_logs u ON u.sub_id = a.sub_id AND u.emp_id = a.emp_id AND u.tool_name = a.tool_name
+  WHERE a.sub_id = seats.sub_id AND a.exact AND a.staffed)
+"""

@@ -25,8 +25,14 @@ def category_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return governance.category_overlap(subs, prices)
 
 
+def unaudited_seats(spark: SparkSession, folder: str) -> DataFrame:
+    """Active paid seats that the audit leaves out, with the reason and the monthly cost."""
+    return governance.unaudited_seats(*read_tables(spark, folder, "subscriptions", "employees", "usage_logs"))
+
+
 def reference_sql() -> dict[str, str]:
     return {
+        "unaudited_seats": governance.UNAUDITED_SEATS_SQL,
         "category_overlap": governance.CATEGORY_OVERLAP_SQL,
         "entitlement_drift": governance.ENTITLEMENT_DRIFT_SQL,
         "duplicate_seats": governance.DUPLICATE_SEATS_SQL,
