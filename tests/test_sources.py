@@ -172,3 +172,33 @@ def test_publish_in_parts_into_a_new_folder(spark, scratch_dir):
     with pytest.raises(FileExistsError):
         publish_csv_parts(df, scratch_dir, "detail")
     assert listing(scratch_dir) == ["detail"]
+
+
+def test_header_names_that_differ_only_in_case(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "employees.csv")
+    with open(path, "w") as f:  # made-up staff
+        f.write("NAME,emp_id,name,email,department,status,\nx,E1,Ann,a@example.com,Eng,Active,y\n")
+    (row,) = read_licence_csv(spark, path, "employees").collect()
+    assert row.asDict() == {
+        "NAME_2": "x", "emp_id": "E1", "name": "Ann", "email": "a@example.com", "department": "Eng",
+        "status": "Active", "_c6": "y",
+    }
+
+
+def test_inferred_types_keep_fractions(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from seatlens.sources.csv import read_inferred_csv
+
+    path = os.path.join(scratch_dir, "subscriptions.csv")
+    with open(path, "w") as f:  # made-up seats
+        f.write("sub_id,emp_id,tool_name,monthly_cost,license_status,whole,part,big,none\n")
+        f.write("S1,E1,T,5,Active,-3,0.5,99999999999999999999,\nS2,E1,T,6.25,Active,NA,2e1,1,\n")
+    df = read_inferred_csv(spark, path, "subscriptions", {"monthly_cost": T.DecimalType(18, 2)})
+    types = dict(df.dtypes)
+    assert [types[c] for c in ("monthly_cost", "whole", "part", "big", "none")] == [
+        "decimal(18,2)", "bigint", "double", "double", "string"
+    ]
+    assert sorted(r["part"] for r in df.collect()) == [0.5, 20.0]
+    with pytest.raises(ValueError, match="subscriptions.*absent"):
+        read_inferred_csv(spark, path, "subscriptions", {"absent": T.DateType()})
