@@ -2,7 +2,7 @@
 
 import pytest
 
-from seatlens.plans import audit, bi, checks, cohorts, provisioning
+from seatlens.plans import audit, bi, checks, cohorts, governance, idle, provisioning, refresh
 from tests.conftest import table_dirs
 
 QUERIES = [
@@ -16,6 +16,10 @@ QUERIES = [
     cohorts.cohort_activity,
     checks.orphan_keys,
     provisioning.billing_month_spine,
+    idle.waste_trend_by_month,
+    idle.idle_seat_cost,
+    governance.unaudited_seats,
+    refresh.audit_changes,
 ]
 
 
