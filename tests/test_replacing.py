@@ -46,7 +46,7 @@ def test_reports_are_replaced_in_order_at_fixed_paths(spark, scratch_dir, monkey
     with pytest.raises(RuntimeError):
         storage.report_publish(spark, folder, scratch_dir)
     after = {f: os.stat(os.path.join(scratch_dir, f)).st_mtime_ns for f in before}
-    assert {f for f in before if after[f] != before[f]} == {"identified_waste_report.csv"}
+    assert {f for f in before if after[f] != before[f]} == {"identified_waste_report_current.csv"}
 
 
 def test_whole_number_columns_take_no_fractions(spark):

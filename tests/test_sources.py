@@ -159,19 +159,29 @@ def test_external_tables_are_never_replaced(spark, scratch_dir):
     assert spark.read.parquet(path).count() == 2
 
 
-def test_publish_in_parts_into_a_new_folder(spark, scratch_dir):
-    from seatlens.sources.reports import publish_csv_parts
-    from seatlens.sources.csv import read_csv_text
-
-    df = spark.range(0, 1000, numPartitions=4).select(F.col("id").cast("string").alias("k"))
-    published = publish_csv_parts(df, scratch_dir, "detail")
-    assert published.rows == 1000
-    parts = [n for n in os.listdir(published.path) if n.startswith("part-")]
-    assert len(parts) > 1
-    assert read_csv_text(spark, published.path).count() == 1000
-    with pytest.raises(FileExistsError):
-        publish_csv_parts(df, scratch_dir, "detail")
-    assert listing(scratch_dir) == ["detail"]
+def test_publish_in_parts_replaces_the_whole_report(spark, scratch_dir):
+    from seatlens.sources.reports import publish_csv_parts, read_published_parts
+
+    def rows():
+        return read_published_parts(spark, scratch_dir, "detail", df.schema)
+
+    df = spark.range(0, 1000, numPartitions=4).select("id", F.concat(F.lit("line\n"), "id").alias("text"))
+    first = publish_csv_parts(df, scratch_dir, "detail")
+    assert first.rows == 1000
+    assert len([n for n in os.listdir(first.path) if n.startswith("part-")]) == 4
+    begun = rows()
+    assert publish_csv_parts(df.where("id < 7"), scratch_dir, "detail").rows == 7
+    assert sorted(rows().collect()) == sorted(df.where("id < 7").collect())
+    assert begun.count() == 1000
+
+    failing = df.withColumn("id", F.when(F.col("id") < 900, F.col("id")).otherwise(F.raise_error(F.lit("made to fail"))))
+    with pytest.raises(Exception, match="made to fail"):
+        publish_csv_parts(failing, scratch_dir, "detail")
+    assert rows().count() == 7
+    assert len(os.listdir(os.path.join(scratch_dir, "detail"))) == 2
+    assert publish_csv_parts(df.where("id < 0"), scratch_dir, "detail").rows == 0
+    assert rows().count() == 0
+    assert listing(scratch_dir) == ["detail", "detail_current.csv"]
 
 
 def test_header_names_that_differ_only_in_case(spark, scratch_dir):
