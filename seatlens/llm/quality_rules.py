@@ -101,9 +101,9 @@ def text_measures(docs: DataFrame) -> DataFrame:
         measured = measured.withColumn(f"after_{name}", _without(rest, pattern))
         counts.append(F.length(rest) - F.length(f"after_{name}"))
         rest = F.col(f"after_{name}")
-    hits = F.filter("words", lambda w: w.isin(COMMON_WORDS))
+    hits = F.transform(F.filter("words", lambda w: w.isin(COMMON_WORDS)), lambda w: F.xxhash64(w))
     measured = measured.withColumn("hits", hits)
-    common = [F.size("hits") - F.size(F.array_remove("hits", w)) for w in COMMON_WORDS]
+    common = [F.size("hits") - F.size(F.array_remove("hits", F.xxhash64(F.lit(w)))) for w in COMMON_WORDS]
     symbols = F.length(rest) - F.length(_without(rest, "[#*$%&|<>]+"))
     passages = F.col("passages")
     whole = F.length("text")
