@@ -2,15 +2,13 @@
 
 Counts of repeated passages, repeated lines and symbols come first.  Then each
 text is held against the language it is said to be in: the shares of its
-character classes and of common words against those of all texts of that
-language, by Jensen-Shannon distance.  Short texts have no meaningful shares
-and are not judged by distance.
+character classes and of common words and all others against those of all texts
+of that language, by Jensen-Shannon distance.  Shares of short texts vary by
+chance: their characters are not judged, and their words may be farther off.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +19,13 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 PASSAGE_WORDS = 5
 
-# Texts shorter than this are not compared with their language.
+# The characters of texts shorter than this are not compared with their language.
 GUARD_CHARACTERS = 200
-GUARD_COMMON_WORDS = 30
 # Jensen-Shannon distances (0 to 1) from which a text fails.
 MOST_CHARACTER_DISTANCE = 0.25
-MOST_WORD_DISTANCE = 0.6
+MOST_WORD_DISTANCE = 0.24
+# Over the square root of a text's words: the word distance that chance explains.
+WORD_DISTANCE_BY_CHANCE = 2.7
 
 # Common function words of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -89,7 +88,7 @@ def _covered(passages: Column) -> Column:
 
 def text_measures(docs: DataFrame) -> DataFrame:
     """docs (doc_id, text, lang, ...) -> counts for each row, with histograms
-    `characters` and `common` (arrays of long).  Null texts are empty."""
+    `characters` and `common` (arrays of long, what is in no class or list last).  Null texts are empty."""
     text = F.coalesce("text", F.lit(""))
     base = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", text.alias("text"))
     blank = F.array_remove(F.split(_spaces_to_blanks(F.col("text")), " "), "")
@@ -119,7 +118,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         .cast("long")
         .alias("n_repeat_words"),
         F.array(*counts, F.length(rest)).cast("array<long>").alias("characters"),
-        F.array(*common).cast("array<long>").alias("common"),
+        F.array(*common, F.size("words") - F.size("hits")).cast("array<long>").alias("common"),
     )
 
 
@@ -152,7 +151,7 @@ def language_references(measured: DataFrame) -> DataFrame:
 
     return measured.where("lang is not null").groupBy(F.col("lang").alias("reference_lang")).agg(
         _shares(summed("characters", len(CHARACTER_CLASSES) + 1)).alias("reference_characters"),
-        _shares(summed("common", len(COMMON_WORDS))).alias("reference_common"),
+        _shares(summed("common", len(COMMON_WORDS) + 1)).alias("reference_common"),
     )
 
 
@@ -161,13 +160,13 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
     character_distance, word_distance and kept.
 
-    Distances are null for texts under the length guards and for texts without
-    a language, which only the counts judge.  Empty and null texts fail.  Other columns are ignored.
+    The character distance is null for texts under its length guard, the word
+    distance for texts without words, and both for texts without a language,
+    which only the counts judge.  Empty and null texts fail.  Other columns are ignored.
     """
     measured = stored(text_measures(docs), "text-measures")
     references = language_references(measured)
     own = measured.join(references, measured.lang == references.reference_lang, "left")
-    total = reduce(lambda a, b: a + b, [F.col("common")[k] for k in range(len(COMMON_WORDS))])
     characters = jensen_shannon(_shares(F.col("characters")), F.col("reference_characters"))
     words = jensen_shannon(_shares(F.col("common")), F.col("reference_common"))
     judged = own.select(
@@ -181,9 +180,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
             "base_failed"
         ),
         F.when(F.col("word_chars") >= GUARD_CHARACTERS, characters).alias("character_distance"),
-        F.when(total >= GUARD_COMMON_WORDS, words).alias("word_distance"),
+        F.when(F.col("n_words") > 0, words).alias("word_distance"),
     )
+    by_chance = WORD_DISTANCE_BY_CHANCE / F.sqrt(F.greatest("n_words", F.lit(1)))
     far = (F.coalesce("character_distance", F.lit(0.0)) > MOST_CHARACTER_DISTANCE) | (
-        F.coalesce("word_distance", F.lit(0.0)) > MOST_WORD_DISTANCE
+        F.coalesce("word_distance", F.lit(0.0)) > F.greatest(F.lit(MOST_WORD_DISTANCE), by_chance)
     )
     return judged.withColumn("kept", ~F.col("base_failed") & ~far)

@@ -119,6 +119,16 @@ def test_texts_far_from_their_language_fail_and_short_ones_are_not_judged(spark)
     assert not rows[60]["kept"] and rows[61]["kept"] and rows[61]["character_distance"] is None
 
 
+def test_long_texts_without_function_words_fail(spark):
+    def sentence(k, words):
+        return " ".join(f"the {w} of" if at % 3 == 0 else w for at, w in enumerate(prose(k, words).split()))
+
+    texts = [sentence(k, 90) for k in range(60)] + [prose(98, 400), prose(99, 20), sentence(97, 12)]
+    rows = {r["doc_id"]: r for r in quality_rules.judge_quality(documents(spark, texts)).collect()}
+    assert [k for k in rows if not rows[k]["kept"]] == [60]
+    assert rows[60]["word_distance"] > quality_rules.MOST_WORD_DISTANCE
+
+
 def test_quality_model_tells_held_out_texts_apart(spark):
     texts = [prose(k, 60) if k % 2 else prose(k, 60).replace(" ", "*** ") for k in range(400)] + [None, "", "x"]
     docs = documents(spark, texts)
