@@ -38,8 +38,10 @@ from seatlens.session import stored
 MAX_BROADCAST_CLASSES = 500_000
 # Lists up to this length are expanded into pairs.
 SHORT_LIST = 8
-# Shingle hashes in a block of a long list; two blocks meet in a task.
+# Shingle hashes and sets in a block of a long list; two blocks meet in a task,
+# which holds a matrix of its sets by its sets.
 BLOCK_HASHES = 500_000
+BLOCK_SETS = 2000
 MATRIX_COLUMNS = 2048
 WORD_CACHE = 200_000
 
@@ -223,6 +225,11 @@ def _linked_classes(entries: DataFrame, sets: DataFrame, rule: Similarity) -> Da
     return connected_components(links.unionByName(stored(_compared(open_groups, sets, rule), "similar-in-groups")))
 
 
+def _blocks(hashes: Column, sets: Column) -> Column:
+    """Blocks that keep to both bounds."""
+    return F.ceil(F.greatest(hashes / BLOCK_HASHES, sets / BLOCK_SETS)).cast("int")
+
+
 def _open_groups(groups: DataFrame, parts: DataFrame, sets: DataFrame) -> DataFrame:
     """Members of the groups that share long lists but are not yet linked as a
     whole, cut into blocks: (set_key, cell, block).
@@ -235,15 +242,21 @@ def _open_groups(groups: DataFrame, parts: DataFrame, sets: DataFrame) -> DataFr
         .join(sets.select("set_key", F.size("hashes").alias("hashes")), "set_key")
         .select("set_key", "group", F.coalesce("part", "set_key").alias("part"), "hashes")
     )
-    by_part = members.groupBy("group", "part").agg(F.sum("hashes").alias("hashes"))
+    by_part = members.groupBy("group", "part").agg(F.sum("hashes").alias("hashes"), F.count("*").alias("sets"))
     by_group = by_part.groupBy("group").agg(
-        F.count("*").alias("parts"), F.sum("hashes").alias("all"), F.max(F.struct("hashes", "part")).alias("main")
+        F.count("*").alias("parts"),
+        F.sum("hashes").alias("hashes"),
+        F.sum("sets").alias("sets"),
+        F.max(F.struct("hashes", "part", "sets")).alias("main"),
     )
-    main_blocks = F.when(F.col("main.hashes") > BLOCK_HASHES, F.ceil(F.col("main.hashes") / BLOCK_HASHES)).otherwise(0)
-    sized = by_group.where("parts > 1").withColumn("main_blocks", main_blocks.cast("int"))
-    rest = F.col("all") - F.when(F.col("main_blocks") > 0, F.col("main.hashes")).otherwise(0)
+    main_blocks = _blocks(F.col("main.hashes"), F.col("main.sets"))
+    sized = by_group.where("parts > 1").withColumn("main_blocks", F.when(main_blocks > 1, main_blocks).otherwise(0))
+
+    def rest(name: str) -> Column:
+        return F.col(name) - F.when(F.col("main_blocks") > 0, F.col(f"main.{name}")).otherwise(0)
+
     sized = sized.select(
-        "group", F.col("main.part").alias("main"), "main_blocks", F.ceil(rest / BLOCK_HASHES).cast("int").alias("rest_blocks")
+        "group", F.col("main.part").alias("main"), "main_blocks", _blocks(rest("hashes"), rest("sets")).alias("rest_blocks")
     )
     in_main = (F.col("part") == F.col("main")) & (F.col("main_blocks") > 0)
     spread = F.xxhash64("set_key")
@@ -274,10 +287,13 @@ def lowest_linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         part = np.zeros((len(sets), MATRIX_COLUMNS), np.float32)
         part[owner[low:high], column[low:high] - first] = 1
         common += part @ part.T
-    near = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    near = np.empty(common.shape, bool)
+    for k, row in enumerate(common):
+        near[k] = 100 * row >= percent * (sizes[k] + sizes - row)
+    del common
     root = np.arange(len(sets))
     while True:
-        low = np.minimum(root, np.where(near, root[None, :], len(sets)).min(1))
+        low = np.minimum(root, np.min(np.broadcast_to(root, near.shape), axis=1, where=near, initial=len(sets)))
         low = low[low]
         if (low == root).all():
             return root
@@ -287,8 +303,9 @@ def lowest_linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def _compared(open_groups: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
     """Links (a, b) that connect what is similar within each cell."""
     cells = open_groups.join(sets, "set_key")
-    hashes = open_groups.join(sets.select("set_key", F.size("hashes").alias("n")), "set_key").agg(F.sum("n")).first()[0] or 0
-    parts = max(1, hashes // (4 * BLOCK_HASHES))
+    sizes = open_groups.join(sets.select("set_key", F.size("hashes").alias("n")), "set_key")
+    hashes, rows = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    parts = max(1, hashes // (4 * BLOCK_HASHES), rows // (4 * BLOCK_SETS))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         found = []

@@ -66,6 +66,19 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [k for k in range(len(texts)) if low[k] == k]
 
 
+def test_many_short_sets_are_compared_in_blocks(spark, monkeypatch):
+    sets = spark.range(7000).selectExpr("cast(cast(id as string) as binary) set_key", "array(1L, 2L, id + 3) hashes")
+    own = sets.select("set_key", "set_key")
+    cells = near_duplicates._open_groups(sets.selectExpr("set_key", "binary('0')"), own, sets).groupBy("cell").count()
+    assert cells.agg({"count": "max"}).first()[0] < 4500
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 20)
+    words = prose(5, 30).split()
+    texts = [" ".join([*words[:15], f"name{k}", *words[15:]]) for k in range(150)] + [prose(6, 30)]
+    rule = near_duplicates.Similarity(words=3, percent=80)
+    found = near_duplicates.near_duplicate_groups(documents(spark, texts), rule).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {k: 0 for k in range(150)} | {150: 150}
+
+
 def test_close_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = rng.standard_normal((150, 16))
