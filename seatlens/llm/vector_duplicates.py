@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from seatlens.llm.components import connected_components
 from seatlens.session import stored
 
-BLOCK_ROWS = 1000
+BLOCK_ROWS = 2000
 TASK_ROWS = 20_000
 MAX_BROADCAST_BUCKETS = 100_000
 
@@ -139,17 +139,21 @@ def links_in_cell(units: np.ndarray, codes: np.ndarray, table: int, blocks: np.n
     return near, root
 
 
-def _compare(classes: DataFrame, tables: HashTables, rows: int) -> DataFrame:
-    """(vector_key, links, root): links of each vector found in each cell."""
+def _cells(classes: DataFrame, tables: HashTables, rows: int) -> DataFrame:
+    """Each vector once for every cell it is compared in.  Cells are dealt to
+    parts of about TASK_ROWS rows, copies for the blocks of a bucket included."""
     slim = classes.select("vector_key", F.posexplode("buckets").alias("table", "bucket"))
     large = slim.groupBy("table", "bucket").count().where(F.col("count") > BLOCK_ROWS)
-    large = stored(large.select("table", "bucket", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")), "large-buckets")
+    blocks = F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")
+    large = stored(large.select("table", "bucket", "count", blocks), "large-buckets")
+    copies = large.agg(F.sum(F.col("count") * (F.col("blocks") - 1))).first()[0] or 0
+    large = large.drop("count")
     if large.count() <= MAX_BROADCAST_BUCKETS:
         large = F.broadcast(large)
-    parts = ceil(rows * tables.tables / TASK_ROWS)
+    parts = ceil((rows * tables.tables + copies) / TASK_ROWS)
     block = F.pmod(F.xxhash64("vector_key"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    cells = (
+    return (
         classes.select("*", F.posexplode("buckets").alias("table", "bucket"))
         .join(large, ["table", "bucket"], "left")
         .fillna(1, ["blocks"])
@@ -160,6 +164,10 @@ def _compare(classes: DataFrame, tables: HashTables, rows: int) -> DataFrame:
         .drop("other", "blocks", "bucket")
     )
 
+
+def _compare(classes: DataFrame, tables: HashTables, rows: int) -> DataFrame:
+    """(vector_key, links, root): links of each vector found in each cell."""
+
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("cell", kind="stable")
         cell = group["cell"].to_numpy()
@@ -184,7 +192,7 @@ def _compare(classes: DataFrame, tables: HashTables, rows: int) -> DataFrame:
             ]
         return pd.DataFrame(found, columns=["vector_key", "links", "root"])
 
-    return cells.groupBy("part").applyInPandas(compare, "vector_key binary, links long, root binary")
+    return _cells(classes, tables, rows).groupBy("part").applyInPandas(compare, "vector_key binary, links long, root binary")
 
 
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:

@@ -106,6 +106,16 @@ def test_large_buckets_in_blocks_give_the_same_links(spark, monkeypatch):
     assert sum(r["n_links"] for r in whole) > 0
 
 
+def test_a_task_stays_bounded_when_most_vectors_share_a_bucket(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "BLOCK_ROWS", 10)
+    monkeypatch.setattr(vector_duplicates, "TASK_ROWS", 200)
+    tables = vector_duplicates.HashTables(0.95, 2.5, 4, 3)
+    classes = spark.range(400).selectExpr("cast(cast(id as string) as binary) vector_key", "array(5L, 6L, id) buckets")
+    parts = vector_duplicates._cells(classes, tables, 400).groupBy("part").count().collect()
+    assert sum(r["count"] for r in parts) == 2 * 400 * 40 + 400
+    assert max(r["count"] for r in parts) < 3 * 200
+
+
 def test_urls_meet_their_longest_rule(spark):
     urls = [None, "", "no scheme/x", "http://EXAMPLE.org/es/a?b#c", "http://a.b.example.org/en/17", "https://org/", "http://org",
             "http://notexample.org/es/", "http://x.com/fr/de/", "ftp://com/de/1://x/", "http://..com/de/", "http://example.org/es/a?b#c"]
