@@ -221,8 +221,8 @@ def words_taken(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """The mix as documents: for every pass a row with the words it takes of a
-    document, in their order, whole runs as they stand in the text.
+    """The mix as documents: for every pass a row for each unbroken run of words
+    it takes of a document, as it stands in the text.
 
     All columns of docs are kept; text is what was taken and n_chars, where
     there is one, its length.  Documents that the mix takes nothing of are
@@ -250,24 +250,24 @@ def mixed_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
     def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, taken in columns:
-            cut_texts: list[str] = []
+            cut_texts: list[list[str]] = []
             for some, runs in zip(in_parts(texts), in_parts(taken), strict=True):
                 cut_texts += [
-                    _taken_text(t, [(r["word"], r["words"]) for r in own], word)
+                    _taken_texts(t, [(r["word"], r["words"]) for r in own], word)
                     for t, own in zip(some.to_pylist(), runs.to_pylist(), strict=True)
                 ]
-            yield pa.array(cut_texts, pa.string())
+            yield pa.array(cut_texts, pa.list_(pa.string()))
 
     joined = whole.join(runs, same).select("row", F.explode("taken").alias("runs"))
-    text = F.arrow_udf(cut, "string")(F.col("row.text"), F.col("runs"))
-    joined = joined.withColumn("mixed_text", text)
+    texts = F.arrow_udf(cut, "array<string>")(F.col("row.text"), F.col("runs"))
+    joined = joined.withColumn("mixed_texts", texts).select("row", F.explode("mixed_texts").alias("mixed_text"))
     values = {"text": F.col("mixed_text"), "n_chars": F.length("mixed_text").cast("long")}
     return joined.select(*[values.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
-def _taken_text(text: str, runs: list[tuple[int, int]], word) -> str:
+def _taken_texts(text: str, runs: list[tuple[int, int]], word) -> list[str]:
     """Words `first` to `first + count` of the text for each run; runs that
-    follow each other stay joined as in the text, others by a line break."""
+    follow each other stay joined as in the text, others are texts of their own."""
     spans = [m.span() for m in word.finditer(text)]
     parts, at = [], 0
     while at < len(runs):
@@ -277,4 +277,4 @@ def _taken_text(text: str, runs: list[tuple[int, int]], word) -> str:
             end = sum(runs[at])
         parts.append(text[spans[first][0] : spans[end - 1][1]])
         at += 1
-    return "\n".join(parts)
+    return parts

@@ -145,6 +145,7 @@ def test_mix_meets_the_targets_and_repeats(spark):
     mixed = mixing.mixed_documents(documents(spark, texts), mix).collect()
     assert sum(len((r["text"] or "").encode().split()) for r in mixed) == sum(taken.values())
     assert all(r["n_chars"] == len(r["text"]) for r in mixed)
+    assert all(r["text"] in texts[r["doc_id"]] for r in mixed)
     assert mixing.words_taken(documents(spark, [])).count() == 0
 
 
