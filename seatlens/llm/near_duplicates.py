@@ -362,7 +362,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
 
 def one_of_each_group(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """The rows of docs that near_duplicate_groups keeps, all columns as they
-    are; of fully repeated documents one row stays."""
+    are; of fully repeated documents with words one row stays."""
     groups = stored(near_duplicate_groups(docs, rule), "near-duplicates")
     gone = groups.where(~F.col("kept")).select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key")).distinct()
     if gone.count() <= MAX_BROADCAST_CLASSES:
@@ -370,6 +370,11 @@ def one_of_each_group(docs: DataFrame, rule: Similarity = Similarity()) -> DataF
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), _text_key())
     rows = rows.join(gone, rows.doc_id.eqNullSafe(gone.gone_id) & rows.text_key.eqNullSafe(gone.gone_key), "left_anti")
     repeated = groups.where("kept and n_shingles > 0").groupBy("doc_id", "text_key").count().where("count > 1")
-    if not repeated.isEmpty():
-        rows = rows.dropDuplicates(["doc_id", "text_key"])
-    return rows.select("row.*")
+    if repeated.isEmpty():
+        return rows.select("row.*")
+
+    def has_words(text: str) -> Column:
+        return F.coalesce(F.col(text).rlike(r"[^\x09-\x0D ]"), F.lit(False))
+
+    once = rows.where(has_words("row.text")).dropDuplicates(["doc_id", "text_key"]).select("row.*")
+    return once.unionByName(docs.where(~has_words("text")))

@@ -66,6 +66,13 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [k for k in range(len(texts)) if low[k] == k]
 
 
+def test_blank_rows_stay_when_a_document_repeats(spark):
+    rows = [(1, prose(1, 30))] * 2 + [(2, " \n")] * 2 + [(None, None)] * 3 + [(3, prose(3, 30))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_duplicates.one_of_each_group(docs).collect()
+    assert sorted(map(str, kept)) == sorted(str(r) for r in docs.collect()[1:])
+
+
 def test_many_short_sets_are_compared_in_blocks(spark, monkeypatch):
     sets = spark.range(7000).selectExpr("cast(cast(id as string) as binary) set_key", "array(1L, 2L, id + 3) hashes")
     own = sets.select("set_key", "set_key")
