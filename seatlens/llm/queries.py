@@ -17,14 +17,17 @@ from seatlens.llm import (
     mixing,
     near_duplicates,
     personal_data,
+    phrases,
+    prefix_trie,
     quality_model,
     quality_rules,
     token_counts,
+    toxicity,
     url_rules,
     vector_duplicates,
     warc,
 )
-from seatlens.session import run_folder
+from seatlens.session import run_folder, stored
 from seatlens.sources.tables import read_table
 
 URL_RULES: tuple[url_rules.Rule, ...] = (
@@ -35,6 +38,7 @@ URL_RULES: tuple[url_rules.Rule, ...] = (
     ("com", "/de/", "block"),
 )
 TOKEN_LIMIT = 512
+BLOCK_CONVERSATIONS = 20
 
 
 def tokenizer_path(name: str) -> str:
@@ -139,3 +143,33 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def scored_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of each document by a model fitted on weak labels."""
+    docs = read_table(spark, folder, "documents")
+    model = toxicity.fit_toxicity_model(docs, read_table(spark, folder, "labels"))
+    scored = docs.select(
+        "doc_id",
+        toxicity.held_out(F.col("doc_id")).alias("held_out"),
+        toxicity.toxicity_score(F.col("text"), model).alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def conversation_beginnings(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of conversations that partly begin alike: each begins with up to
+    three turns of the first conversation of its block of 20, in place of its own."""
+    own = stored(prefix_trie.conversation_turns(read_table(spark, folder, "conversations")), "turns")
+    block = F.col("conv_id") - F.pmod("conv_id", F.lit(BLOCK_CONVERSATIONS))
+    heads = own.where(F.col("conv_id") == block).select(F.col("conv_id").alias("block"), F.slice("turns", 1, 3).alias("head"))
+    taken = (F.crc32(F.col("conv_id").cast("string").cast("binary")) % 4).cast("int")
+    rest = F.slice("turns", taken + 1, F.size("turns") + 1)
+    begun = F.coalesce(F.slice("head", F.lit(1), taken), F.array())
+    rebuilt = own.withColumn("block", block).join(heads, "block", "left")
+    return prefix_trie.prefix_trie(rebuilt.select("conv_id", F.concat(begun, rest).alias("turns")))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents"))
