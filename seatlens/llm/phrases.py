@@ -32,9 +32,9 @@ from seatlens.session import stored
 # Binary digits of the number of bits in a semi-join's table: 16 MB.
 TABLE_DIGITS = 27
 # Words, or occurrences, that a task counts before it passes the counts on.
-COUNTED_WORDS = 500_000
-COUNTED_ROWS = 2_000_000
-WORD_CACHE = 200_000
+COUNTED_WORDS = 200_000
+COUNTED_ROWS = 500_000
+WORD_CACHE = 100_000
 UNKNOWN = "und"
 SCORE_OF_ONE = 1_000_000
 
@@ -100,12 +100,6 @@ class GroupTable:
         return (self.rows[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) > 0
 
 
-def word_group(lang: str, word: bytes) -> int:
-    """The group of a single word, a signed 64-bit number other than 0."""
-    value = xxhash.xxh3_64_intdigest(word, xxhash.xxh3_64_intdigest(lang)) or 1
-    return value - (1 << 64) if value >> 63 else value
-
-
 def joined_group(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The group of a phrase, from those of all but its last and first word."""
     value = left.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ right.view(np.uint64)
@@ -114,27 +108,28 @@ def joined_group(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (value ^ (value >> np.uint64(31))).view(np.int64)
 
 
-def _group_of_word(lang: pa.Array, word: pa.Array) -> pa.Array:
-    return pa.array([word_group(a, b.encode()) for a, b in zip(lang.to_pylist(), word.to_pylist())], pa.int64())
+class _WordHashes(dict):
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= WORD_CACHE:
+            self.clear()
+        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        return value
 
 
-def _group_of_pair(left: pa.Array, right: pa.Array) -> pa.Array:
-    return pa.array(joined_group(left.to_numpy(), right.to_numpy()), pa.int64())
+def word_groups(lang: str, words: list[bytes], hashes: dict[bytes, int]) -> np.ndarray:
+    """The groups of single words."""
+    found = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    return joined_group(np.full(len(words), xxhash.xxh3_64_intdigest(lang), np.uint64), found)
 
 
-class _Groups(dict):
-    """Groups of the words of one language; 0 for breaks and infrequent words."""
+def _group_of_word(lang: pa.Array, word: pa.Array) -> pa.Array:
+    hashes = _WordHashes()
+    rows = zip(lang.to_pylist(), word.to_pylist())
+    return pa.array([int(word_groups(a, [b.encode()], hashes)[0]) for a, b in rows], pa.int64())
 
-    def __init__(self, lang: str, frequent: GroupTable) -> None:
-        self.lang, self.frequent = lang, frequent
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= WORD_CACHE:
-            self.clear()
-        group = word_group(self.lang, word)
-        known = word != BREAK and self.frequent.has(np.array([group]))[0]
-        value = self[word] = group if known else 0
-        return value
+def _group_of_pair(left: pa.Array, right: pa.Array) -> pa.Array:
+    return pa.array(joined_group(left.to_numpy(), right.to_numpy()), pa.int64())
 
 
 RELATION = "position array<int>, group array<long>"
@@ -150,14 +145,14 @@ def word_occurrences(docs: DataFrame, frequent: GroupTable) -> DataFrame:
     """The relation of frequent words: docs (lang, text) -> RELATION."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages: dict[str, _Groups] = {}
+        hashes = _WordHashes()
         for batch in small(batches):
             positions, groups = [], []
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                known = languages.setdefault(lang, _Groups(lang, frequent)) if lang not in languages else languages[lang]
                 words = words_and_breaks(text.as_py())
-                group = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-                positions.append(np.flatnonzero(group))
+                group = word_groups(lang, words, hashes)
+                known = frequent.has(group) & (group != word_groups(lang, [BREAK], hashes))
+                positions.append(np.flatnonzero(known))
                 groups.append(group[positions[-1]])
             if groups:
                 yield _relation([len(g) for g in groups], np.concatenate(positions), np.concatenate(groups))
