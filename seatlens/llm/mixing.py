@@ -26,6 +26,7 @@ from seatlens.session import stored
 
 STRIP_ROWS = 50_000
 DRAWS_PER_ROW = 10_000
+DRAWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -156,11 +157,13 @@ def _draws(sizes: DataFrame, shares: list[SourceShare], mix: Mix) -> DataFrame:
             )
 
     rows = shard_draws([totals[s.number][0] for s in shares], mix)
+    # By number, as Spark would put the short rows into one partition.
+    tasks = max(1, sum(total for total, _ in totals.values()) // DRAWS_PER_TASK)
     drawn = spark.createDataFrame(rows, "shard long, number long, first long, draws long")
     end = F.col("first") + F.col("draws") - 1
     return (
         drawn.select("shard", "number", end.alias("end"), F.explode(F.sequence("first", end, F.lit(DRAWS_PER_ROW))).alias("from"))
-        .repartition("shard", "from")
+        .repartition(tasks, "shard", "from")
         .select("shard", "number", F.explode(F.sequence("from", F.least("end", F.col("from") + DRAWS_PER_ROW - 1))).alias("draw"))
         .mapInArrow(to_blocks, "shard long, number long, pass long, block long, take long")
     )

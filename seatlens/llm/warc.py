@@ -217,7 +217,8 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYT
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return ranges.repartition("path", "start").mapInArrow(
+    # As many tasks as ranges: Spark would put the short rows into one partition.
+    return ranges.repartitionByRange(max(1, ranges.count()), "path", "start").mapInArrow(
         scan,
         "record_id string, record_type string, target_uri string, refers_to string, "
         "payload_digest string, payload_bytes long, payload binary",
