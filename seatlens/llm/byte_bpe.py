@@ -25,6 +25,7 @@ from seatlens.llm.batches import small
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONG_TEXT = 50_000
 
+_LONG_BLANK = regex.compile(rf"\s{{{LONG_TEXT},}}+")
 # A blank between two characters that are not white space begins a match,
 # whatever stands around it.
 _BOUNDARY = regex.compile(r"(?<=\S) (?=\S)")
@@ -61,8 +62,19 @@ def safe_pieces(text: str, size: int = LONG_TEXT) -> Iterator[str]:
 
 
 def encode(text: str, encoding: tiktoken.Encoding) -> np.ndarray:
-    ids = [np.array(encoding.encode_ordinary(piece), np.int32) for piece in safe_pieces(text)]
-    return np.concatenate(ids)
+    """The ids of a whole text.
+
+    A very long run of white space is one match of the split pattern, without its
+    last character if other text follows.  The library's search for matches fails on
+    such runs, so they are given to it as the match they are."""
+    ids, start = [], 0
+    for run in _LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += [encoding.encode_ordinary(piece) for piece in safe_pieces(text[start : run.start()])]
+        ids.append(encoding._encode_single_piece(text[run.start() : end]))
+        start = end
+    ids += [encoding.encode_ordinary(piece) for piece in safe_pieces(text[start:])]
+    return np.concatenate([np.array(i, np.int32) for i in ids])
 
 
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:

@@ -36,7 +36,8 @@ LABELS = len(KINDS) + 1
 TRAINING_TEXTS = 4000
 # Probability from which the field adds a span that the patterns missed.
 LEAST_PROBABILITY = 0.8
-SWEEPS = 8
+# Messages have settled when none changes by more.
+SETTLED = 1e-3
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -202,9 +203,15 @@ def label_probabilities(nodes: Nodes, weights: FieldWeights) -> np.ndarray:
     scores = nodes.features @ weights.node
     marked = nodes.observed != OUTSIDE
     scores[marked, nodes.observed[marked]] += 20
-    source = np.concatenate([nodes.chain[:, 0], nodes.chain[:, 1], nodes.skip[:, 0], nodes.skip[:, 1]])
-    target = np.concatenate([nodes.chain[:, 1], nodes.chain[:, 0], nodes.skip[:, 1], nodes.skip[:, 0]])
-    c, s = len(nodes.chain), len(nodes.skip)
+    return settled_beliefs(scores, nodes.chain, nodes.skip, weights)
+
+
+def settled_beliefs(scores: np.ndarray, chain: np.ndarray, skip: np.ndarray, weights: FieldWeights) -> np.ndarray:
+    """Label probabilities of nodes with these scores and links, once the messages
+    along the links have settled."""
+    source = np.concatenate([chain[:, 0], chain[:, 1], skip[:, 0], skip[:, 1]])
+    target = np.concatenate([chain[:, 1], chain[:, 0], skip[:, 1], skip[:, 0]])
+    c, s = len(chain), len(skip)
     back = np.concatenate([np.arange(c) + c, np.arange(c), 2 * c + s + np.arange(s), 2 * c + np.arange(s)])
     potential = np.concatenate(
         [np.broadcast_to(w, (n, LABELS, LABELS)) for w, n in
@@ -212,13 +219,18 @@ def label_probabilities(nodes: Nodes, weights: FieldWeights) -> np.ndarray:
     )
     messages = np.zeros((len(source), LABELS))
     belief = scores
-    for _ in range(SWEEPS if len(source) else 0):
+    # A message crosses the graph in as many sweeps as it has nodes, and damping
+    # halves its change; graphs whose messages circle for ever end there too.
+    for _ in range(2 * len(scores) + 50 if len(source) else 0):
         sent = (belief[source] - messages[back])[:, :, None] + potential
         new = np.logaddexp.reduce(sent, axis=1)
         new -= new.max(1, keepdims=True)
+        settled = np.abs(new - messages).max() < SETTLED
         messages = (messages + new) / 2
         belief = scores.copy()
         np.add.at(belief, target, messages)
+        if settled:
+            break
     p = np.exp(belief - belief.max(1, keepdims=True))
     return p / p.sum(1, keepdims=True)
 
