@@ -4,10 +4,16 @@ Each stage takes (spark, docs, folder) and returns a DataFrame that is written
 as Parquet and read again as the next stage's documents, so a stopped run can
 go on after the last finished stage.  All stages but the last return the
 columns of documents.
+
+Texts can be long, so the stages hand few at a time to Python workers: they lower
+spark.sql.execution.arrow.maxRecordsPerBatch of the session to ROWS_AT_A_TIME.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,29 +23,59 @@ from seatlens.session import stored
 from seatlens.sources.tables import read_table
 
 
+ROWS_AT_A_TIME = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        rows = int(spark.conf.get(BATCH_SETTING))
+        if not 0 < rows <= ROWS_AT_A_TIME:
+            spark.conf.set(BATCH_SETTING, ROWS_AT_A_TIME)
+        return stage(spark, docs, folder)
+
+    return run_stage
+
+
+@in_small_batches
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that a classifier fitted on `labels` rejects."""
+    """Drop the documents that a classifier fitted on `labels` rejects.
+
+    Null and empty texts are scored like any other; repeated rows share their fate.
+    Without labels every document stays."""
     model = quality_model.fit_quality_model(docs, read_table(spark, folder, "labels"))
     return docs.where(quality_model.quality_score(F.col("text"), model) >= 0.5)
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that shares most of its passages."""
+    """Keep one document of each group that shares most of its passages, and one row
+    of a repeated document.  Null and blank texts stay, repeated or not."""
     return near_duplicates.one_of_each_group(docs, near_duplicates.Similarity(words=5, percent=80))
 
 
+@in_small_batches
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace addresses, cards and phone numbers in the texts by their kind."""
+    """Replace addresses, cards and phone numbers in the texts by their kind.  Null
+    texts stay null, and every row stays."""
     return personal_data.mask_personal_data(docs, personal_data.fit_field(docs))
 
 
+@in_small_batches
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or thin out the sources until they meet their target weights."""
+    """Repeat or thin out the sources until they meet their target weights.
+
+    Each unbroken run of words that the mix takes is a row under its document's id;
+    null and blank texts have no words to take and go."""
     return mixing.mixed_documents(docs, mixing.Mix(block_words=1024))
 
 
+@in_small_batches
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each text."""
+    """Token ids of each text; a null text has none."""
     return byte_bpe.encode_documents(docs, tokenizer_path("byte_bpe_multi_50k.tiktoken"))
 
 

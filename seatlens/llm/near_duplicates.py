@@ -173,22 +173,23 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, rule: Similarity) -> DataFram
     )
 
 
+def _with_both(pairs: DataFrame, sets: DataFrame, values: Column) -> DataFrame:
+    """Pairs (a, b) with the values of either set as x and y."""
+    left = sets.select(F.col("set_key").alias("a"), values.alias("x"))
+    return pairs.select("a", "b").join(left, "a").join(left.toDF("b", "y"), "b")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
-    """Candidate pairs (a, b) whose union sketch and then full sets agree."""
+    """Candidate pairs (a, b) whose union sketch and then full sets agree.  Full sets
+    are fetched only for the pairs that their sketches leave."""
     k = rule.sketch
-    both = pairs.join(sets.select(F.col("set_key").alias("a"), F.col("hashes").alias("x")), "a").join(
-        sets.select(F.col("set_key").alias("b"), F.col("hashes").alias("y")), "b"
-    )
-    x, y = F.slice("x", 1, k), F.slice("y", 1, k)
-    union = F.slice(F.sort_array(F.array_union(x, y)), 1, k)
-    hits = F.size(F.array_intersect(F.array_intersect(x, y), union))
+    union = F.slice(F.sort_array(F.array_union("x", "y")), 1, k)
+    hits = F.size(F.array_intersect(F.array_intersect("x", "y"), union))
     needed = F.array(*[F.lit(rule.least_overlap(n)) for n in range(k + 1)])
+    likely = _with_both(pairs, sets, F.slice("hashes", 1, k)).where(hits >= F.element_at(needed, F.size(union) + 1))
     common = F.size(F.array_intersect("x", "y"))
-    return (
-        both.where(hits >= F.element_at(needed, F.size(union) + 1))
-        .where(100 * common >= rule.percent * (F.size("x") + F.size("y") - common))
-        .select("a", "b")
-    )
+    both = _with_both(stored(likely.select("a", "b"), "likely-pairs"), sets, F.col("hashes"))
+    return both.where(100 * common >= rule.percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
 def _pair(left: str, right: str) -> list[Column]:

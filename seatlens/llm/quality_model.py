@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatlens.llm.batches import in_parts
 from seatlens.llm.sampling import hash_sample
 
 # Labelled texts that the model is fitted on, at most about.
@@ -127,7 +128,7 @@ def quality_score(text: Column, model: QualityModel) -> Column:
 
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in texts:
-            rows = np.array([statistics(t.as_py()) for t in column], float).reshape(-1, len(model.low.mean))
-            yield pa.array(model.scores(rows), pa.float64())
+            rows = [statistics(t.as_py()) for part in in_parts(column) for t in part]
+            yield pa.array(model.scores(np.array(rows, float).reshape(-1, len(model.low.mean))), pa.float64())
 
     return F.arrow_udf(score, "double")(text)

@@ -178,6 +178,16 @@ def test_archives_read_back_in_ranges_of_any_length(spark, scratch_dir):
         assert {r["record_id"]: (r["payload_bytes"], r["payload_digest"], r["refers_to"]) for r in rows} == want
 
 
+def test_ranges_and_draws_are_spread_over_tasks(spark, scratch_dir):
+    pages = spark.range(300).selectExpr("id page_id", "'u' url", "repeat(uuid(), 40) html").repartition(3)
+    warc.write_archives(pages, os.path.join(scratch_dir, "many"))
+    tasks = [warc.read_archives(spark, os.path.join(scratch_dir, "many"), b).rdd.getNumPartitions() for b in (50_000, 5000)]
+    assert 3 <= tasks[0] < tasks[1] / 5
+    shares = [mixing.SourceShare(0, "s", 1_000_000, 900_000.0)]
+    sizes = spark.createDataFrame([("s", 1)], "source string, size long")
+    assert mixing._draws(sizes, shares, mixing.Mix(block_words=4)).rdd.getNumPartitions() == 4
+
+
 def test_damaged_archives_fail(spark, scratch_dir):
     packed = bytearray(warc.members(warc.record(1, "u", os.urandom(5000), None, "2025-01-01T00:00:00Z")))
     path = os.path.join(scratch_dir, "a.warc.gz")

@@ -146,3 +146,33 @@ def test_without_labels_all_scores_are_even(spark):
     docs = documents(spark, ["a b", None])
     model = quality_model.fit_quality_model(docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert [r[0] for r in docs.select(quality_model.quality_score(F.col("text"), model)).collect()] == [0.5, 0.5]
+
+
+def test_very_long_runs_of_blanks_encode_and_decode(spark):
+    with open(tokenizer_path(RANKS), "rb") as file:
+        encoding = byte_bpe.load_encoding(file.read())
+    for blank in (" " * 60_000, "\n \t" * 20_000):
+        for text in (f"a b{blank}word  x", f"{blank}'s", f"x {blank}", blank):
+            assert byte_bpe.encode(text, encoding).tolist() == encoding.encode_ordinary(text)
+    text = f"one{' ' * 2_000_000}word"
+    assert encoding.decode_bytes(byte_bpe.encode(text, encoding).tolist()).decode() == text
+
+
+def test_evidence_reaches_all_repeats_of_a_value():
+    # 60 repeats in a chain, with made-up scores.  The exact chances follow from
+    # passing evidence once along the chain and back.
+    n, labels = 60, personal_data.LABELS
+    rng = np.random.default_rng(3)
+    weights = personal_data.fit_weights([f"{prose(k, 4)} 4{k:015d} {prose(k, 2)}" for k in range(9)])
+    links = np.stack([np.arange(n - 1), np.arange(1, n)], 1)
+    scores = rng.normal(0, 0.1, (n, labels))
+    scores[0, 2] += 9
+    got = personal_data.settled_beliefs(scores, np.empty((0, 2), int), links, weights)
+    forward, backward = np.zeros((n, labels)), np.zeros((n, labels))
+    for k in range(1, n):
+        forward[k] = np.logaddexp.reduce((scores[k - 1] + forward[k - 1])[:, None] + weights.skip, axis=0)
+    for k in range(n - 2, -1, -1):
+        backward[k] = np.logaddexp.reduce((scores[k + 1] + backward[k + 1])[None, :] + weights.skip, axis=1)
+    want = scores + forward + backward
+    want = np.exp(want - want.max(1, keepdims=True))
+    assert np.abs(got - want / want.sum(1, keepdims=True)).max() < 0.01
