@@ -2,7 +2,7 @@
 
     python -m seatlens load  --source /landing/licences --database licences
     python -m seatlens audit --database licences --reports /reports [--source /landing/licences]
-                             [--detail-in-one-file] [--single-line]
+                             [--single-line]
     python -m seatlens views --database licences
 
 Sources are `<source>/<table>.csv` for employees, subscriptions, usage_logs
@@ -33,11 +33,6 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     audit.add_argument("--database", required=True)
     audit.add_argument("--reports", required=True)
     audit.add_argument("--source", help="load these CSV sources first")
-    audit.add_argument(
-        "--detail-in-one-file",
-        action="store_true",
-        help="write the waste report as one CSV file, by one task, instead of part files",
-    )
     for command in (load, audit):
         command.add_argument(
             "--single-line",
@@ -64,7 +59,6 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             args.reports,
             AuditRules.from_env(),
             source_folder=args.source,
-            detail_in_one_file=args.detail_in_one_file,
             multi_line=not args.single_line,
         )
         result.summary.show(truncate=False)

@@ -31,6 +31,32 @@ class HadoopFs:
     def list_dirs(self, folder: str) -> list[str]:
         return [s.getPath().toString() for s in self._fs.listStatus(self._path(folder)) if s.isDirectory()]
 
+    def longest_file(self, path: str) -> int:
+        """Bytes of the largest file at or under path, hidden ones left out."""
+        found = self._fs.globStatus(self._path(path)) or []
+        longest = 0
+        for status in found:
+            if status.isFile():
+                longest = max(longest, status.getLen())
+            else:
+                inside = [s for s in self._fs.listStatus(status.getPath()) if s.getPath().getName()[0] not in "._"]
+                longest = max([longest, *(s.getLen() if s.isFile() else self.longest_file(s.getPath().toString()) for s in inside)])
+        return longest
+
+    def join_files(self, parts: list[str], dest: str) -> None:
+        """Write the bytes of the parts one after the other to the new file dest,
+        through a small buffer."""
+        out = self._fs.create(self._path(dest), False)
+        try:
+            for part in parts:
+                source = self._fs.open(self._path(part))
+                try:
+                    self._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, 4 << 20, False)
+                finally:
+                    source.close()
+        finally:
+            out.close()
+
     def delete_tree(self, p: str) -> None:
         self._fs.delete(self._path(p), True)
 

@@ -23,10 +23,10 @@ def test_audit_from_csv_sources(spark, scratch_dir):
     reports = os.path.join(scratch_dir, "reports")
     assert main(["audit", "--database", "seatlens_cli_test", "--reports", reports, "--source", source], spark) == 0
     names = sorted(n for n in os.listdir(reports) if n.endswith(".csv"))
-    assert names == ["dept_rollup.csv", "identified_waste_report_current.csv", "tool_rollup.csv"]
+    assert names == ["dept_rollup.csv", "identified_waste_report.csv", "tool_rollup.csv"]
     assert main(["views", "--database", "seatlens_cli_test"], spark) == 0
     dated = os.path.join(scratch_dir, "reports-2025-12-31")
-    assert main(["audit", "--database", "seatlens_cli_test", "--reports", dated, "--detail-in-one-file"], spark) == 0
+    assert main(["audit", "--database", "seatlens_cli_test", "--reports", dated], spark) == 0
     assert os.path.isfile(os.path.join(dated, "identified_waste_report.csv"))
 
 

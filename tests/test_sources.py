@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from seatlens.operators import rollups
 from seatlens.sources import catalog
-from seatlens.sources.csv import column_profile, read_licence_csv, write_csv
+from seatlens.sources.csv import column_profile, read_licence_csv, read_typed_csv, write_csv
+from seatlens.sources.fs import HadoopFs
 from seatlens.sources.landing import parse_usage_landing
 from seatlens.sources.reports import csv_round_trip, publish_csv
 from seatlens.schemas import table_schema
@@ -159,29 +160,44 @@ def test_external_tables_are_never_replaced(spark, scratch_dir):
     assert spark.read.parquet(path).count() == 2
 
 
-def test_publish_in_parts_replaces_the_whole_report(spark, scratch_dir):
-    from seatlens.sources.reports import publish_csv_parts, read_published_parts
-
+def test_a_report_written_by_many_tasks_is_one_file(spark, scratch_dir):
     def rows():
-        return read_published_parts(spark, scratch_dir, "detail", df.schema)
+        return read_typed_csv(spark, os.path.join(scratch_dir, "detail.csv"), df.schema)
 
     df = spark.range(0, 1000, numPartitions=4).select("id", F.concat(F.lit("line\n"), "id").alias("text"))
-    first = publish_csv_parts(df, scratch_dir, "detail")
-    assert first.rows == 1000
-    assert len([n for n in os.listdir(first.path) if n.startswith("part-")]) == 4
-    begun = rows()
-    assert publish_csv_parts(df.where("id < 7"), scratch_dir, "detail").rows == 7
+    assert publish_csv(df, scratch_dir, "detail").rows == 1000
+    assert sorted(rows().collect()) == sorted(df.collect())
+    with open(os.path.join(scratch_dir, "detail.csv")) as f:
+        assert f.read().count("id,text") == 1
+    assert publish_csv(df.where("id < 7"), scratch_dir, "detail").rows == 7
     assert sorted(rows().collect()) == sorted(df.where("id < 7").collect())
-    assert begun.count() == 1000
-
-    failing = df.withColumn("id", F.when(F.col("id") < 900, F.col("id")).otherwise(F.raise_error(F.lit("made to fail"))))
-    with pytest.raises(Exception, match="made to fail"):
-        publish_csv_parts(failing, scratch_dir, "detail")
-    assert rows().count() == 7
-    assert len(os.listdir(os.path.join(scratch_dir, "detail"))) == 2
-    assert publish_csv_parts(df.where("id < 0"), scratch_dir, "detail").rows == 0
-    assert rows().count() == 0
-    assert listing(scratch_dir) == ["detail", "detail_current.csv"]
+    assert publish_csv(df.where("id < 0"), scratch_dir, "detail").rows == 0
+    assert rows().count() == 0 and listing(scratch_dir) == ["detail.csv"]
+
+
+@pytest.mark.parametrize("step", ["list_files", "join_files", "rename_over"])
+def test_a_failure_at_any_step_keeps_the_report(spark, scratch_dir, monkeypatch, step):
+    df = spark.createDataFrame([("a", 1)], "k string, v int")
+    publish_csv(df, scratch_dir, "report")
+
+    def fail(*_):
+        raise OSError("made to fail")
+
+    monkeypatch.setattr(HadoopFs, step, fail)
+    with pytest.raises(OSError, match="made to fail"):
+        publish_csv(df.where("v > 1"), scratch_dir, "report")
+    with open(os.path.join(scratch_dir, "report.csv")) as f:
+        assert f.read() == "k,v\na,1\n"
+    assert listing(scratch_dir) == ["report.csv"]
+
+
+def test_a_published_report_stays_when_the_clean_up_fails(spark, scratch_dir, monkeypatch):
+    def fail(*_):
+        raise OSError("made to fail")
+
+    monkeypatch.setattr(HadoopFs, "delete_tree", fail)
+    assert publish_csv(spark.range(3), scratch_dir, "report").rows == 3
+    assert spark.read.csv(os.path.join(scratch_dir, "report.csv"), header=True).count() == 3
 
 
 def test_header_names_that_differ_only_in_case(spark, scratch_dir):
