@@ -73,6 +73,11 @@ def audit_totals(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.audit_totals(classified_of(spark, folder), DEFAULT_RULES)
 
 
+def waste_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    """Audited and wasted seats per department, tool and category, with all subtotals."""
+    return rollups.drilldown(classified_of(spark, folder))
+
+
 def seat_reclaim_worklist(spark: SparkSession, folder: str) -> DataFrame:
     """The ten costliest wasted seats of each department, ranked."""
     return rollups.reclaim_worklist(wasted_of(spark, folder), 10)
@@ -99,5 +104,6 @@ def reference_sql() -> dict[str, str]:
         "top_tools": wasted_cte_sql() + rollups.TOP_TOOLS_SQL,
         "category_summary": wasted_cte_sql() + rollups.CATEGORY_SUMMARY_SQL,
         "audit_totals": wasted_cte_sql() + rollups.AUDIT_TOTALS_SQL.format(healthy=healthy),
+        "waste_drilldown": wasted_cte_sql() + rollups.DRILLDOWN_SQL.format(healthy=healthy),
         "seat_reclaim_worklist": wasted_cte_sql() + rollups.RECLAIM_WORKLIST_SQL,
     }

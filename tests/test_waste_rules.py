@@ -175,3 +175,15 @@ def test_late_history_arrivals(spark):
     history = spark.createDataFrame(rows, table_schema("historical_usage_logs"))
     got = [tuple(r) for r in quality.late_history_arrivals(history).collect()]
     assert got == [(None, jan, 1, 0, 0, 0.0), ("A", jan, 4, 2, 4, 0.5)]
+
+
+def test_summaries_of_the_drilldown_equal_the_single_ones(spark):
+    classified = classify.classify_seats(ledger.seat_ledger(*waste_tables(spark)))
+    for rows in (classified, classified.where("sub_id is null")):
+        got, wasted = rollups.summaries(rollups.drilldown(rows)), classify.wasted(rows)
+        assert got.departments.collect() == rollups.dept_rollup(wasted).collect()
+        assert got.tools.collect() == rollups.tool_rollup(wasted).collect()
+        assert got.categories.collect() == rollups.category_summary(wasted).collect()
+        assert got.totals.collect() == rollups.audit_totals(rows).collect()
+    (total,) = rollups.drilldown(classified.where("sub_id is null")).collect()
+    assert (total.by_department, total.licenses, total.monthly_waste) == (False, 0, 0)
