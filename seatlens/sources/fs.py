@@ -57,6 +57,27 @@ class HadoopFs:
         finally:
             out.close()
 
+    def write_text(self, p: str, text: str) -> None:
+        """Write a short text to the file p, replacing it."""
+        out = self._fs.create(self._path(p), True)
+        try:
+            out.write(bytearray(text, "utf-8"))
+        finally:
+            out.close()
+
+    def read_text(self, p: str) -> str:
+        source = self._fs.open(self._path(p))
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+        finally:
+            source.close()
+
+    def rename_new(self, src: str, dst: str) -> None:
+        """Rename the file src to dst in one step; a file at dst is an error."""
+        self._fs.mkdirs(self._path(dst).getParent())
+        if self._fs.exists(self._path(dst)) or not self._fs.rename(self._path(src), self._path(dst)):
+            raise OSError(f"could not rename {src} to {dst}")
+
     def delete_tree(self, p: str) -> None:
         self._fs.delete(self._path(p), True)
 
