@@ -5,8 +5,8 @@ as Parquet and read again as the next stage's documents, so a stopped run can
 go on after the last finished stage.  All stages but the last return the
 columns of documents.
 
-Texts can be long, so the stages hand few at a time to Python workers: they lower
-spark.sql.execution.arrow.maxRecordsPerBatch of the session to ROWS_AT_A_TIME.
+Texts can be long, so the stages lower the number of rows that the session sends to
+a Python worker at a time (see batches.send_few_rows).
 """
 
 from __future__ import annotations
@@ -18,23 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatlens.llm import byte_bpe, mixing, near_duplicates, personal_data, quality_model
+from seatlens.llm.batches import send_few_rows
 from seatlens.llm.queries import tokenizer_path
 from seatlens.session import stored
 from seatlens.sources.tables import read_table
 
 
-ROWS_AT_A_TIME = 1000
-BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
-
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def in_small_batches(stage: Stage) -> Stage:
     @wraps(stage)
     def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-        rows = int(spark.conf.get(BATCH_SETTING))
-        if not 0 < rows <= ROWS_AT_A_TIME:
-            spark.conf.set(BATCH_SETTING, ROWS_AT_A_TIME)
+        send_few_rows(spark)
         return stage(spark, docs, folder)
 
     return run_stage

@@ -2,11 +2,32 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 ROWS = 500
+ROWS_SENT = 1000
+SENT_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def send_few_rows(spark: SparkSession) -> None:
+    """Let the session send at most ROWS_SENT rows to a Python worker at a time.
+
+    An executor holds a batch as a whole outside its heap; with whole texts, Spark's
+    default of 10,000 rows takes hundreds of megabytes."""
+    if not 0 < int(spark.conf.get(SENT_SETTING)) <= ROWS_SENT:
+        spark.conf.set(SENT_SETTING, ROWS_SENT)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system: Spark keeps idle workers for a while."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in glibc
+    if trim:
+        trim(0)
 
 
 def small(batches: Iterator[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa.RecordBatch]:
@@ -14,6 +35,7 @@ def small(batches: Iterator[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa.Re
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
         pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def in_parts(column: pa.Array, rows: int = ROWS) -> Iterator[pa.Array]:

@@ -25,12 +25,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatlens.llm.batches import small
+from seatlens.llm.batches import send_few_rows, small
 from seatlens.operators.skew import salted_join
 from seatlens.session import stored
 
-# Binary digits of the number of bits in a semi-join's table: 16 MB.
-TABLE_DIGITS = 27
+# Binary digits of the number of bits in a semi-join's table: 8 MB.
+TABLE_DIGITS = 26
 # Words, or occurrences, that a task counts before it passes the counts on.
 COUNTED_WORDS = 200_000
 COUNTED_ROWS = 500_000
@@ -249,6 +249,7 @@ def mine_phrases(docs: DataFrame, rules: PhraseRules = PhraseRules()) -> DataFra
     the language; the score is 2 a / (l + r) in millionths, rounded down.  Languages
     are told apart; a null one is `und`, a null text empty, and repeated documents
     count each time.  Phrases do not reach over . , ; : ! ? or line breaks."""
+    send_few_rows(docs.sparkSession)
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), "text")
     words = stored(count_words(docs), "word-counts")
     shorter = stored(
