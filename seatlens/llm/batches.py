@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,20 +21,11 @@ def send_few_rows(spark: SparkSession) -> None:
         spark.conf.set(SENT_SETTING, ROWS_SENT)
 
 
-def release_memory() -> None:
-    """Give freed memory back to the system: Spark keeps idle workers for a while."""
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in glibc
-    if trim:
-        trim(0)
-
-
 def small(batches: Iterator[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
         pa.default_memory_pool().release_unused()
-    release_memory()
 
 
 def in_parts(column: pa.Array, rows: int = ROWS) -> Iterator[pa.Array]:
