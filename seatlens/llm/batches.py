@@ -9,16 +9,20 @@ from pyspark.sql import SparkSession
 
 ROWS = 500
 ROWS_SENT = 1000
-SENT_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BYTES_SENT = 4 << 20
+ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def send_few_rows(spark: SparkSession) -> None:
-    """Let the session send at most ROWS_SENT rows to a Python worker at a time.
+    """Let the session send at most ROWS_SENT rows, and about BYTES_SENT bytes, to a
+    Python worker at a time; a longer text goes alone.
 
     An executor holds a batch as a whole outside its heap; with whole texts, Spark's
-    default of 10,000 rows takes hundreds of megabytes."""
-    if not 0 < int(spark.conf.get(SENT_SETTING)) <= ROWS_SENT:
-        spark.conf.set(SENT_SETTING, ROWS_SENT)
+    defaults of 10,000 rows and 64 MB take hundreds of megabytes."""
+    for setting, most in ((ROWS_SETTING, ROWS_SENT), (BYTES_SETTING, BYTES_SENT)):
+        if not 0 < int(spark.conf.get(setting, "-1").rstrip("b")) <= most:
+            spark.conf.set(setting, most)
 
 
 def small(batches: Iterator[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa.RecordBatch]:
