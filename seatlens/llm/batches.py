@@ -20,9 +20,9 @@ def send_few_rows(spark: SparkSession) -> None:
 
     An executor holds a batch as a whole outside its heap; with whole texts, Spark's
     defaults of 10,000 rows and 64 MB take hundreds of megabytes."""
-    for setting, most in ((ROWS_SETTING, ROWS_SENT), (BYTES_SETTING, BYTES_SENT)):
-        if not 0 < int(spark.conf.get(setting, "-1").rstrip("b")) <= most:
-            spark.conf.set(setting, most)
+    if not 0 < int(spark.conf.get(ROWS_SETTING)) <= ROWS_SENT:
+        spark.conf.set(ROWS_SETTING, ROWS_SENT)
+    spark.conf.set(BYTES_SETTING, BYTES_SENT)
 
 
 def small(batches: Iterator[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa.RecordBatch]:
