@@ -24,7 +24,6 @@ from dataclasses import dataclass
 from math import floor, sqrt
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -308,19 +307,25 @@ def _compared(open_groups: DataFrame, sets: DataFrame, rule: Similarity) -> Data
     hashes, rows = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     parts = max(1, hashes // (4 * BLOCK_HASHES), rows // (4 * BLOCK_SETS))
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, cell in group.groupby("cell", sort=False):
-            keys = cell["set_key"].to_numpy()
-            root = lowest_linked(cell["hashes"].to_list(), rule.percent)
-            found += [(keys[k], keys[r]) for k, r in enumerate(root) if k != r]
-        return pd.DataFrame(found, columns=["a", "b"])
+    def compare(group: pa.Table) -> pa.Table:
+        cells = group["cell"].to_numpy()
+        order = np.argsort(cells, kind="stable")
+        links: tuple[list[bytes], list[bytes]] = ([], [])
+        for rows in np.split(order, np.flatnonzero(np.diff(cells[order])) + 1):
+            cell = group.take(pa.array(rows))
+            hashes = cell["hashes"].combine_chunks()
+            ends = np.cumsum(hashes.value_lengths().to_numpy())
+            root = lowest_linked(np.split(hashes.flatten().to_numpy(), ends[:-1]), rule.percent)
+            linked = np.flatnonzero(root != np.arange(len(root)))
+            for found, at in zip(links, (linked, root[linked]), strict=True):
+                found += cell["set_key"].take(pa.array(at)).to_pylist()
+        return pa.table([pa.array(found, pa.binary()) for found in links], ["a", "b"])
 
     return (
         cells.withColumn("task", F.pmod("cell", F.lit(parts)))
         .select("task", "cell", "set_key", "hashes")
         .groupBy("task")
-        .applyInPandas(compare, "a binary, b binary")
+        .applyInArrow(compare, "a binary, b binary")
     )
 
 
