@@ -18,6 +18,8 @@ from seatlens.session import stored
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 PASSAGE_WORDS = 5
+# Languages whose references every task can hold, at most.
+MAX_BROADCAST_LANGUAGES = 10_000
 
 # The characters of texts shorter than this are not compared with their language.
 GUARD_CHARACTERS = 200
@@ -165,7 +167,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     which only the counts judge.  Empty and null texts fail.  Other columns are ignored.
     """
     measured = stored(text_measures(docs), "text-measures")
-    references = language_references(measured)
+    references = stored(language_references(measured), "language-references")
+    if references.count() <= MAX_BROADCAST_LANGUAGES:
+        references = F.broadcast(references)
     own = measured.join(references, measured.lang == references.reference_lang, "left")
     characters = jensen_shannon(_shares(F.col("characters")), F.col("reference_characters"))
     words = jensen_shannon(_shares(F.col("common")), F.col("reference_common"))
