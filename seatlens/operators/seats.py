@@ -11,8 +11,10 @@ expected months.
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_left
 from dataclasses import dataclass
 from decimal import Decimal
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +22,16 @@ from pyspark.sql import functions as F
 from seatlens.functions import month_start, padded_id, shift_months
 from seatlens.operators.lookup import lookup_join
 from seatlens.operators.numbering import number_rows
+from seatlens.session import cut_lineage
 
 SEAT = ["sub_id", "emp_id", "tool_name"]
 
 # Tool granted to staff whose department has no entitlement policy.
 DEFAULT_TOOL = "Chatterbay"
 
+# Hexadecimal digits of a row's hash that name its range: 65,536 ranges.
+RANGE_DIGITS = 4
+
 
 @dataclass(frozen=True)
 class CohortStudy:
@@ -128,19 +134,26 @@ def _seeded_key(seed: int, cols: list[str]) -> F.Column:
 def cohort_sample(selected: DataFrame, fraction: float = 0.40, seed: int = 42) -> DataFrame:
     """Exactly max(1, floor(n * fraction)) distinct rows of `selected` (none
     when it is empty), chosen by a seeded hash of each row, so the choice
-    depends only on the rows and the seed."""
+    depends only on the rows and the seed.
+
+    The rows with the lowest hashes are taken.  Counts by the first digits of the
+    hash tell in which range the last of them lies; ranges below it are taken whole,
+    and only the rows of that one range are sorted."""
     cols = selected.columns
-    distinct_rows = selected.distinct()
-    n = distinct_rows.select(F.count(F.lit(1))).scalar()
+    keyed = cut_lineage(selected.distinct().withColumn("_key", _seeded_key(seed, cols)))
+    hash_range = F.substring("_key", 1, RANGE_DIGITS)
+    counts = sorted(keyed.groupBy(hash_range).count().collect())
+    ends = list(accumulate(rows for _, rows in counts))
+    if not ends:
+        return keyed.select(*cols)
     # The fraction as an exact decimal, so floor(n * 0.3) of 10 is 3, not 2.
-    exact_fraction = F.lit(Decimal(repr(fraction)))
-    k = F.when(n > 0, F.greatest(F.lit(1), F.floor(n * exact_fraction))).otherwise(F.lit(0))
-    ranked = number_rows(
-        distinct_rows.withColumn("_key", _seeded_key(seed, cols)),
-        [F.col("_key").asc()] + [F.col(c).asc() for c in cols],
-        "_rank",
-    )
-    return ranked.where(F.col("_rank") <= k).select(*cols)
+    wanted = max(1, int(ends[-1] * Decimal(repr(fraction))))
+    last = bisect_left(ends, wanted)
+    cut, rows = counts[last]
+    in_range = wanted - (ends[last] - rows)
+    order = [F.col("_key").asc()] + [F.col(c).asc() for c in cols]
+    sorted_range = number_rows(keyed.where(hash_range == cut), order, "_rank").where(F.col("_rank") <= in_range)
+    return keyed.where(hash_range < cut).select(*cols).unionByName(sorted_range.select(*cols))
 
 
 def cohort_membership(spine: DataFrame, sample: DataFrame) -> DataFrame:

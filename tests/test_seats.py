@@ -139,3 +139,17 @@ def test_number_rows_splits_a_group_of_identical_rows(spark):
 @pytest.mark.parametrize("n,fraction,k", [(10, 0.3, 3), (10, 0.7, 7), (100, 0.29, 29), (3, 0.0, 1)])
 def test_sample_size_is_exact_for_any_fraction(spark, n, fraction, k):
     assert seats.cohort_sample(starts(spark, n), fraction, 1).count() == k
+
+
+@pytest.mark.parametrize("digits", [0, 1, 4])
+def test_sample_takes_the_lowest_hashes_and_sorts_one_range(spark, monkeypatch, digits):
+    base = starts(spark, 300)
+    cols = base.columns
+    hashed = base.distinct().withColumn("key", seats._seeded_key(5, cols)).orderBy("key").collect()
+    in_order = []
+    monkeypatch.setattr(seats, "RANGE_DIGITS", digits)
+    monkeypatch.setattr(seats, "number_rows", lambda df, *args: in_order.append(df.count()) or number_rows(df, *args))
+    sample = {r.sub_id for r in seats.cohort_sample(base, 0.37, 5).collect()}
+    assert sample == {r.sub_id for r in hashed[:111]}
+    cut = hashed[110].key[:digits]
+    assert in_order == [sum(r.key.startswith(cut) for r in hashed)]
