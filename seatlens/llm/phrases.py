@@ -8,6 +8,10 @@ the next position: two frequent phrases that overlap in all but one word.  Its g
 are counted over all documents, occurrences of infrequent groups are dropped by a
 semi-join, and what is left is stored, sorted as it was, for the next length.
 
+Groups are counted in two steps.  The first sends only a part of each group's number,
+three bytes or so, which is enough to tell nearly all infrequent groups; the second
+counts the others exactly.
+
 Semi-joins test a table of bits of fixed size, which every task can hold.  It never
 loses a frequent group; in a corpus so large that the table fills up it only lets more
 infrequent ones pass, and exact counts then drop them.
@@ -16,7 +20,7 @@ infrequent ones pass, and exact counts then drop them.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +38,8 @@ TABLE_DIGITS = 26
 # Words, or occurrences, that a task counts before it passes the counts on.
 COUNTED_WORDS = 200_000
 COUNTED_ROWS = 500_000
+# Counts of groups travel in rows of 1,024 ranges, by the first bits of a group.
+RANGE_DIGITS = 10
 WORD_CACHE = 100_000
 UNKNOWN = "und"
 SCORE_OF_ONE = 1_000_000
@@ -128,10 +134,6 @@ def _group_of_word(lang: pa.Array, word: pa.Array) -> pa.Array:
     return pa.array([int(word_groups(a, [b.encode()], hashes)[0]) for a, b in rows], pa.int64())
 
 
-def _group_of_pair(left: pa.Array, right: pa.Array) -> pa.Array:
-    return pa.array(joined_group(left.to_numpy(), right.to_numpy()), pa.int64())
-
-
 RELATION = "position array<int>, group array<long>"
 
 
@@ -183,10 +185,86 @@ def longer_occurrences(relation: DataFrame, frequent: GroupTable) -> DataFrame:
     return relation.mapInArrow(join, RELATION)
 
 
-def _count_longer(relation: DataFrame, frequent: GroupTable | None = None) -> DataFrame:
-    """How often each group of the phrases one word longer occurs: (group, n), or
-    with a table (left, right, n) for the groups in it."""
-    names = ["left", "right", "n"] if frequent else ["group", "n"]
+def _add_up(group: np.ndarray, columns: Sequence[np.ndarray], n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each group once, in order: (group, the columns of one of its rows, the sum of n)."""
+    order = np.argsort(group)
+    group = group[order]
+    first = np.flatnonzero(np.concatenate([group[:1] == group[:1], group[1:] != group[:-1]]))
+    total = np.add.reduceat(n[order], first) if len(first) else n
+    return group[first], *(c[order[first]] for c in columns), total
+
+
+def _packed(group: np.ndarray, columns: dict[str, pa.Array]) -> pa.RecordBatch:
+    """One row for each range of the ordered groups, which holds their columns as lists."""
+    ranges, starts = np.unique(group >> np.uint64(64 - RANGE_DIGITS), return_index=True)
+    offsets = pa.array(np.append(starts, len(group)).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(offsets, c) for c in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int32)), *lists], ["range", *columns])
+
+
+def _sums(packed: DataFrame, unpack: Callable[[pa.RecordBatch], list[np.ndarray]], least: int, names: list[str]) -> DataFrame:
+    """The groups of packed rows whose n add up to `least` or more.  A task holds the
+    different groups of one range at a time."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def frequent(rows: Sequence[np.ndarray]) -> pa.RecordBatch:
+            kept = rows[-1] >= least
+            return pa.RecordBatch.from_arrays([pa.array(r[kept].view(np.int64)) for r in rows], names)
+
+        held = None
+        for batch in batches:
+            rows = unpack(batch)
+            if held is not None:
+                rows = [np.concatenate(c) for c in zip(held, rows)]
+            rows = _add_up(rows[0], rows[1:-1], rows[-1])
+            last = np.uint64(batch.column(0)[-1].as_py()) << np.uint64(64 - RANGE_DIGITS)
+            ended = np.searchsorted(rows[0], last)
+            yield frequent([r[:ended] for r in rows])
+            held = [r[ended:] for r in rows]
+        if held is not None:
+            yield frequent(held)
+
+    return packed.repartition("range").sortWithinPartitions("range").mapInArrow(add, ", ".join(f"{n} long" for n in names))
+
+
+def _perhaps_frequent(relation: DataFrame, least: int) -> DataFrame:
+    """Groups of the phrases one word longer, known by their first 32 bits only: all
+    that occur `least` times or more, and a few that share these bits with others."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = []
+
+        def counted() -> pa.RecordBatch:
+            start, n = np.unique(np.concatenate(waiting), return_counts=True)
+            waiting.clear()
+            # The range holds the first 10 bits; 6 more that hardly change from one group
+            # to the next compress well apart from the last 16.
+            high, low = (start >> np.uint32(16)) & np.uint32(63), start.astype(np.uint16).view(np.int16)
+            columns = {"high": pa.array(high.astype(np.int8)), "low": pa.array(low)}
+            columns["n"] = pa.array(np.minimum(n, least).astype(np.int32))
+            return _packed(start.astype(np.uint64) << np.uint64(32), columns)
+
+        for batch in small(batches):
+            _, _, left, right = _merge_join(batch)
+            waiting.append((joined_group(left, right).view(np.uint64) >> np.uint64(32)).astype(np.uint32))
+            if sum(map(len, waiting)) > 4 * COUNTED_ROWS:
+                yield counted()
+        if waiting:
+            yield counted()
+
+    def unpack(batch: pa.RecordBatch) -> list[np.ndarray]:
+        first = np.repeat(batch.column(0).to_numpy(), batch.column(1).value_lengths().to_numpy()).astype(np.uint64)
+        high, low, n = (c.flatten().to_numpy() for c in batch.columns[1:])
+        start = first << np.uint64(22) | high.astype(np.uint64) << np.uint64(16) | low.view(np.uint16).astype(np.uint64)
+        return [start << np.uint64(32), n.astype(np.int64)]
+
+    packed = relation.mapInArrow(count, "range int, high array<tinyint>, low array<smallint>, n array<int>")
+    return _sums(packed, unpack, least, ["group", "n"])
+
+
+def _frequent_pairs(relation: DataFrame, table: GroupTable, least: int) -> DataFrame:
+    """The phrases one word longer that occur `least` times or more, all of them in the
+    table: (group, left, right, n)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple[np.ndarray, ...]] = []
@@ -194,22 +272,25 @@ def _count_longer(relation: DataFrame, frequent: GroupTable | None = None) -> Da
         def counted() -> pa.RecordBatch:
             group, left, right = (np.concatenate(c) for c in zip(*waiting))
             waiting.clear()
-            group, first, n = np.unique(group, return_index=True, return_counts=True)
-            columns = [left[first], right[first], n] if frequent else [group, n]
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+            group, left, right, n = _add_up(group.view(np.uint64), [left, right], np.ones(len(group), np.int64))
+            return _packed(group, {"left": pa.array(left), "right": pa.array(right), "n": pa.array(n)})
 
         for batch in small(batches):
             _, _, left, right = _merge_join(batch)
             group = joined_group(left, right)
-            kept = frequent.has(group) if frequent else slice(None)
+            kept = table.has(group)
             waiting.append((group[kept], left[kept], right[kept]))
             if sum(len(w[0]) for w in waiting) > COUNTED_ROWS:
                 yield counted()
         if waiting:
             yield counted()
 
-    counts = relation.mapInArrow(count, ", ".join(f"{n} long" for n in names))
-    return counts.groupBy(*names[:-1]).agg(F.sum("n").alias("n"))
+    def unpack(batch: pa.RecordBatch) -> list[np.ndarray]:
+        left, right, n = (c.flatten().to_numpy() for c in batch.columns[1:])
+        return [joined_group(left, right).view(np.uint64), left, right, n]
+
+    packed = relation.mapInArrow(count, "range int, left array<long>, right array<long>, n array<long>")
+    return _sums(packed, unpack, least, ["group", "left", "right", "n"])
 
 
 def _named(pairs: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -251,9 +332,11 @@ def mine_phrases(docs: DataFrame, rules: PhraseRules = PhraseRules()) -> DataFra
     count each time.  Phrases do not reach over . , ; : ! ? or line breaks."""
     send_few_rows(docs.sparkSession)
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), "text")
-    words = stored(count_words(docs), "word-counts")
+    # The many rare words of a language share one row, whose word is null.
+    frequent_word = F.when(F.col("n") >= rules.least, F.col("word")).alias("word")
+    words = stored(count_words(docs).groupBy("lang", frequent_word).agg(F.sum("n").alias("n")), "word-counts")
     shorter = stored(
-        words.where(F.col("n") >= rules.least).select(
+        words.where("word is not null").select(
             F.arrow_udf(_group_of_word, "long")("lang", "word").alias("group"),
             "lang",
             F.array("word").alias("words"),
@@ -262,16 +345,15 @@ def mine_phrases(docs: DataFrame, rules: PhraseRules = PhraseRules()) -> DataFra
         ),
         "frequent-words",
     )
-    relation = stored(word_occurrences(docs, GroupTable(shorter)), "occurrences-1")
+    relation = stored(word_occurrences(docs, GroupTable(shorter)), "occurrences-1", compression="zstd")
     found = []
     for length in range(2, rules.words + 1):
-        frequent = GroupTable(_count_longer(relation).where(F.col("n") >= rules.least))
-        pairs = stored(_count_longer(relation, frequent).where(F.col("n") >= rules.least), f"frequent-pairs-{length}")
-        pairs = pairs.withColumn("group", F.arrow_udf(_group_of_pair, "long")("left", "right"))
+        frequent = GroupTable(_perhaps_frequent(relation, rules.least))
+        pairs = stored(_frequent_pairs(relation, frequent, rules.least), f"frequent-pairs-{length}")
         shorter = stored(_named(pairs, shorter), f"phrases-{length}")
         found.append(shorter)
         if length < rules.words:
-            relation = stored(longer_occurrences(relation, frequent), f"occurrences-{length}")
+            relation = stored(longer_occurrences(relation, frequent), f"occurrences-{length}", compression="zstd")
     candidates = []
     for length, phrases in enumerate(found, 2):
         scored = phrases.withColumn("cut", _weakest_cut(length))

@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from seatlens.llm import phrases
 from tests.llm.rows import documents, odd_texts, prose
@@ -58,6 +59,28 @@ def test_a_full_table_loses_no_frequent_phrase(spark, monkeypatch):
     assert sorted(phrases.mine_phrases(docs, rules).collect()) == whole and whole
 
 
+def shuffled_bytes(plan):
+    """The bytes that an executed plan passed on in its shuffles, before compression."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_bytes(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_bytes(plan.plan())
+    own = plan.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_bytes(plan.children().apply(k)) for k in range(plan.children().size()))
+
+
+def test_rare_phrases_take_few_bytes_in_shuffles(spark):
+    rng = np.random.default_rng(1)
+    docs = documents(spark, [" ".join(map(str, rng.integers(0, 5000, 200_000)))]).select("lang", "text").coalesce(1)
+    words = phrases.GroupTable(spark.range(1).select((F.col("id") - 1).alias("group")))
+    words.rows[:] = np.uint64(2**64 - 1)
+    counted = phrases._perhaps_frequent(phrases.word_occurrences(docs, words), 30)
+    assert counted.collect() == []
+    size = shuffled_bytes(counted._jdf.queryExecution().executedPlan())
+    assert 0 < size < 12 * 200_000
+
+
 def test_scores_pass_64_bits_without_rounding(spark):
     n = 3 * 10**17
     row = spark.createDataFrame([(n - 1, [n, n - 1], [n, n - 1])], "n long, heads array<long>, tails array<long>")
